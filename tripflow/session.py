@@ -21,6 +21,7 @@ def build_session(app_name: str = "tripflow", master: str | None = None,
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -54,3 +55,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tripflow`` importable in the Python workers of this session.
+
+    Grouped-map and map-in-pandas operators run library functions on the
+    executors. When the package is not installed there, a zip of it is added
+    to the session with ``addPyFile`` (what ``--py-files`` does), once per
+    SparkContext.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tripflow_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="tripflow-pkg-")
+    archive = os.path.join(out_dir, "tripflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    sc._tripflow_shipped = True

@@ -133,3 +133,46 @@ def popular_stations(trips: DataFrame, side: str = "start") -> DataFrame:
               .agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("month").orderBy(F.desc("count"), F.asc("station_name"))
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def duration_quantiles(trips: DataFrame, probabilities: tuple[float, ...] = (0.5, 0.9),
+                       accuracy: int = 10_000) -> DataFrame:
+    """Exact trip count and approximate duration quantiles per start station.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per station, so a
+    busy station is summarised map-side instead of being sorted in one task;
+    its rank error is at most ``trips / accuracy``. Returned values are
+    durations that occur at the station.
+    """
+    rows = trips.where(F.col("start_station_name").isNotNull() & F.col("duration_s").isNotNull())
+    q = F.percentile_approx("duration_s", list(probabilities), accuracy)
+    out = (rows.groupBy(F.col("start_station_name").alias("station_name"))
+           .agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")))
+    names = [f"p{int(round(p * 100))}_s" for p in probabilities]
+    return out.select("station_name", "trips", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def top_routes(trips: DataFrame, number: int = 100) -> DataFrame:
+    """The ``number`` most travelled (start, end) station routes, round trips included.
+
+    Counts are exact: route counts are partially aggregated per map task and
+    the top ``number`` come from a per-partition top-k and one small merge.
+    ``rank`` orders by count descending, ties by names.
+    """
+    counts = (trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+              .groupBy(F.col("start_station_name").alias("src"), F.col("end_station_name").alias("dst"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    order = [F.desc("trips"), F.asc("src"), F.asc("dst")]
+    top = counts.orderBy(*order).limit(number)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def destinations_per_station(trips: DataFrame) -> DataFrame:
+    """Number of distinct end stations reached from each start station (exact).
+
+    Distinct (start, end) pairs are bounded by stations squared, so the exact
+    count costs one partially aggregated distinct and one count.
+    """
+    pairs = (trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+             .select(F.col("start_station_name").alias("station_name"), "end_station_name").distinct())
+    return pairs.groupBy("station_name").agg(F.count(F.lit(1)).alias("destinations"))

@@ -308,3 +308,36 @@ SELECT CAST(floor(start_lat / 0.001) AS BIGINT) AS cell_lat, CAST(floor(start_ln
        count(*) AS count
 FROM trips WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL GROUP BY 1, 2
 """)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile trip duration per start station (sketch-based)."""
+    t = trips(spark, data_dir, ["started_at", "start_station_name", "duration_s"])
+    return stations.duration_quantiles(t, (0.5, 0.9))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most travelled station-to-station routes with their trip counts."""
+    t = trips(spark, data_dir, ["started_at", "start_station_name", "end_station_name"])
+    return stations.top_routes(t, 100)
+
+
+def approx_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct end stations reached from each start station."""
+    t = trips(spark, data_dir, ["started_at", "start_station_name", "end_station_name"])
+    return stations.destinations_per_station(t)
+
+
+# The 100 most travelled routes by exact count, ranked, ties by names.
+APPROX_TOP_ROUTES_SQL = with_trips("""
+SELECT src, dst, trips, CAST(row_number() OVER (ORDER BY trips DESC, src, dst) AS INTEGER) AS rank
+FROM (SELECT start_station_name AS src, end_station_name AS dst, count(*) AS trips FROM trips
+      WHERE start_station_name IS NOT NULL AND end_station_name IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 100
+""")
+
+# Exact number of distinct destinations per start station.
+APPROX_DESTINATIONS_PER_STATION_SQL = with_trips("""
+SELECT start_station_name AS station_name, count(DISTINCT end_station_name) AS destinations
+FROM trips WHERE start_station_name IS NOT NULL AND end_station_name IS NOT NULL GROUP BY 1
+""")

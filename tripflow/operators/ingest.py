@@ -88,6 +88,12 @@ def ingest_rides(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     if unknown:
         raise ValueError(f"unknown trip columns: {unknown}")
     current = latest_versions(raw, _raw_columns(columns))
+    return parse_current_versions(current, columns)
+
+
+def parse_current_versions(current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn current raw versions (one per ride) into trips: parse, clean, keep valid ones."""
+    columns = list(columns or TRIP_COLUMNS)
     exprs = _parsed_columns(columns)
     valid = parse_iso_timestamp("started_at").isNotNull()
     return current.where(valid).select(*[exprs[c].alias(c) for c in columns])

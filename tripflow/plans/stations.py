@@ -341,3 +341,18 @@ APPROX_DESTINATIONS_PER_STATION_SQL = with_trips("""
 SELECT start_station_name AS station_name, count(DISTINCT end_station_name) AS destinations
 FROM trips WHERE start_station_name IS NOT NULL AND end_station_name IS NOT NULL GROUP BY 1
 """)
+
+
+def origin_density(spark: SparkSession, data_dir: str, grid: int = 100) -> DataFrame:
+    """Joint and marginal kernel density of trip origins per hour, month, weekday and year."""
+    from tripflow.operators.density import origin_density as kde
+
+    s = F.col("started_at")
+    t = trips(spark, data_dir, ["started_at", "start_lat", "start_lng"]).select(
+        "start_lat", "start_lng", F.hour(s).alias("hour"), F.month(s).alias("month"),
+        F.weekday(s).alias("weekday"), F.year(s).alias("year"))
+    out = None
+    for by in ("hour", "month", "weekday", "year"):
+        part = kde(t, by, grid=grid).withColumn("by", F.lit(by))
+        out = part if out is None else out.unionByName(part)
+    return out.select("by", F.col("group").alias("value"), "kind", "lat", "lng", "density")

@@ -43,6 +43,7 @@ JOBS = [
     (stations.popular_end_stations, stations.POPULAR_END_STATIONS_SQL),
     (stations.rides_in_order, stations.RIDES_IN_ORDER_SQL),
     (stations.heat_grid, stations.HEAT_GRID_SQL),
+    (stations.station_hourly_flow, stations.STATION_HOURLY_FLOW_SQL),
     (stations.approx_top_routes, stations.APPROX_TOP_ROUTES_SQL),
     (stations.approx_destinations_per_station, stations.APPROX_DESTINATIONS_PER_STATION_SQL),
     (graph.od_edges, graph.OD_EDGES_SQL),

@@ -356,3 +356,21 @@ def origin_density(spark: SparkSession, data_dir: str, grid: int = 100) -> DataF
         part = kde(t, by, grid=grid).withColumn("by", F.lit(by))
         out = part if out is None else out.unionByName(part)
     return out.select("by", F.col("group").alias("value"), "kind", "lat", "lng", "density")
+
+
+def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net bikes per station and clock hour, in one batch."""
+    return flows.station_hourly_flow(trips(spark, data_dir, _FLOW)).select(
+        "station_name", "hour_start", "departures", "arrivals", "net_bikes")
+
+
+# Departures by start hour and arrivals by end hour per station (clock hours).
+STATION_HOURLY_FLOW_SQL = with_trips("""
+, d AS (SELECT start_station_name AS station_name, date_trunc('hour', started_at) AS hour_start, count(*) AS c
+        FROM trips WHERE start_station_name IS NOT NULL GROUP BY ALL)
+, a AS (SELECT end_station_name AS station_name, date_trunc('hour', ended_at) AS hour_start, count(*) AS c
+        FROM trips WHERE end_station_name IS NOT NULL AND ended_at IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.station_name, a.station_name) AS station_name, coalesce(d.hour_start, a.hour_start) AS hour_start,
+       coalesce(d.c, 0) AS departures, coalesce(a.c, 0) AS arrivals, coalesce(a.c, 0) - coalesce(d.c, 0) AS net_bikes
+FROM d FULL OUTER JOIN a ON d.station_name = a.station_name AND d.hour_start = a.hour_start
+""")

@@ -1,7 +1,8 @@
 """Streaming jobs over the ride feed: trips table, station flows and hourly demand.
 
-Every job reads raw ride records as a stream, turns them into per-ride
-version changes (:mod:`tripflow.streaming.changes`) and merges each
+Every job reads raw ride records as a stream, keeps each ride's versions in
+the state store and turns every micro-batch into per-ride version changes
+(:mod:`tripflow.streaming.changes`), then merges each
 micro-batch into its output table with an exactly-once sink
 (:mod:`tripflow.streaming.sinks`). Progress and state live in the query's
 checkpoint location, so a stopped job resumes where it stopped. The final
@@ -20,7 +21,7 @@ from tripflow.functions.text import clean_station_name
 from tripflow.functions.times import hour_start, parse_iso_timestamp, timestamp_literal
 from tripflow.operators.ingest import TRIP_COLUMNS, parse_current_versions
 from tripflow.sources.rides import RAW_RIDES_SCHEMA, RIDE_COLUMNS
-from tripflow.streaming.changes import ride_changes
+from tripflow.streaming.changes import changes_from_versions, ride_versions
 from tripflow.streaming.sinks import merging_sink
 
 _NON_KEY = [c for c in RIDE_COLUMNS if c != "ride_id"]
@@ -107,9 +108,12 @@ def start(records: DataFrame, output_path: str, checkpoint_location: str, merge,
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs with a ``processing_time`` trigger until stopped.
     """
-    writer = (ride_changes(records).writeStream.outputMode("append")
+    def merge_changes(previous, versions):
+        return merge(previous, changes_from_versions(versions))
+
+    writer = (ride_versions(records).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_location)
-              .foreachBatch(merging_sink(output_path, merge)))
+              .foreachBatch(merging_sink(output_path, merge_changes)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()

@@ -220,16 +220,63 @@ def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter:
     return out.select("hour", "station_name", "pagerank")
 
 
-def _brandes_batch(adj: np.ndarray, sources: np.ndarray) -> np.ndarray:
+class _EdgeOps:
+    """Sparse products with a 0/1 adjacency given as an edge list (no self-loops).
+
+    ``push(x)[:, v]`` sums ``x[:, u]`` over edges ``u -> v``; ``pull(x)[:, u]``
+    sums ``x[:, v]`` over edges ``u -> v``. Each is one gather and one
+    segmented sum over the edges, so the cost follows the edge count.
+    """
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray):
+        by_dst = np.argsort(dst, kind="stable")
+        self.push_from = src[by_dst]
+        self.push_to, self.push_starts = np.unique(dst[by_dst], return_index=True)
+        by_src = np.argsort(src, kind="stable")
+        self.pull_from = dst[by_src]
+        self.pull_to, self.pull_starts = np.unique(src[by_src], return_index=True)
+
+    @staticmethod
+    def _apply(x: np.ndarray, frm, to, starts) -> np.ndarray:
+        out = np.zeros_like(x)
+        if len(frm):
+            out[:, to] = np.add.reduceat(x[:, frm], starts, axis=1)
+        return out
+
+    def push(self, x: np.ndarray) -> np.ndarray:
+        return self._apply(x, self.push_from, self.push_to, self.push_starts)
+
+    def pull(self, x: np.ndarray) -> np.ndarray:
+        return self._apply(x, self.pull_from, self.pull_to, self.pull_starts)
+
+
+class _DenseOps:
+    """The same products with a dense 0/1 adjacency matrix (fast for a few thousand vertices)."""
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray, n: int):
+        self.adj = np.zeros((n, n), dtype=np.float64)
+        self.adj[src, dst] = 1.0
+
+    def push(self, x: np.ndarray) -> np.ndarray:
+        return x @ self.adj
+
+    def pull(self, x: np.ndarray) -> np.ndarray:
+        return x @ self.adj.T
+
+
+DENSE_VERTEX_LIMIT = 4000
+"""Up to this many vertices per hour the adjacency is held densely (128 MB at the limit)."""
+
+
+def _brandes_batch(ops, n: int, sources: np.ndarray) -> np.ndarray:
     """Summed Brandes dependencies of all vertices for a batch of sources.
 
     Level-synchronous breadth-first search, vectorised over sources: path
     counts and dependencies of every source are rows of ``(batch, n)``
-    arrays, and each level is one product with the dense 0/1 adjacency
-    matrix ``adj`` (self-loops removed). Path counts are integers held
-    exactly in doubles.
+    arrays, and each level is one sparse product over the edge list. Path
+    counts are integers held exactly in doubles.
     """
-    b, n = len(sources), adj.shape[0]
+    b = len(sources)
     rows = np.arange(b)
     dist = np.full((b, n), -1, dtype=np.int32)
     sigma = np.zeros((b, n), dtype=np.float64)
@@ -238,7 +285,7 @@ def _brandes_batch(adj: np.ndarray, sources: np.ndarray) -> np.ndarray:
     frontier = sigma.copy()
     level = 0
     while True:
-        nxt = frontier @ adj
+        nxt = ops.push(frontier)
         new = (nxt > 0) & (dist < 0)
         if not new.any():
             break
@@ -250,8 +297,7 @@ def _brandes_batch(adj: np.ndarray, sources: np.ndarray) -> np.ndarray:
     safe = np.where(sigma > 0, sigma, 1.0)
     for d in range(level, 0, -1):
         x = np.where(dist == d, (1.0 + delta) / safe, 0.0)
-        y = x @ adj.T
-        delta += np.where(dist == d - 1, sigma * y, 0.0)
+        delta += np.where(dist == d - 1, sigma * ops.pull(x), 0.0)
     delta[rows, sources] = 0.0
     return delta.sum(axis=0)
 
@@ -262,14 +308,15 @@ def _betweenness_task(pdf: pd.DataFrame) -> pd.DataFrame:
     buckets = int(pdf["_buckets"].iloc[0])
     names = np.array(sorted(set(pdf["src"]).union(pdf["dst"])), dtype=object)
     index = {s: i for i, s in enumerate(names)}
-    e = pdf[pdf["src"] != pdf["dst"]]
+    e = pdf[pdf["src"] != pdf["dst"]][["src", "dst"]].drop_duplicates()
     n = len(names)
-    adj = np.zeros((n, n), dtype=np.float64)
-    adj[e["src"].map(index).to_numpy(dtype=np.int64), e["dst"].map(index).to_numpy(dtype=np.int64)] = 1.0
+    src = e["src"].map(index).to_numpy(dtype=np.int64)
+    dst = e["dst"].map(index).to_numpy(dtype=np.int64)
+    ops = _DenseOps(src, dst, n) if n <= DENSE_VERTEX_LIMIT else _EdgeOps(src, dst)
     sources = np.arange(bucket, n, buckets)
     total = np.zeros(n)
     for start in range(0, len(sources), 128):
-        total += _brandes_batch(adj, sources[start:start + 128])
+        total += _brandes_batch(ops, n, sources[start:start + 128])
     return pd.DataFrame({"hour": hour, "station_name": names, "_part": total})
 
 
@@ -282,9 +329,9 @@ def betweenness(edges: DataFrame, sources_per_task: int = 128) -> DataFrame:
 
     Sources are split into buckets of about ``sources_per_task`` per hour;
     the edge list of an hour is replicated to each of its buckets (a bounded
-    factor), each ``(hour, bucket)`` group runs Brandes for its sources with
-    one dense ``N x N`` adjacency matrix (stations squared, independent of
-    trips), and the partial dependencies are summed by Spark.
+    factor), each ``(hour, bucket)`` group runs Brandes for its sources over
+    the hour's edge list (at most stations squared, independent of trips),
+    and the partial dependencies are summed by Spark.
     """
     e = edges.select("hour", "src", "dst").distinct()
     verts = hourly_vertices(e)

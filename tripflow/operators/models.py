@@ -87,7 +87,7 @@ def station_feature_matrix(table: DataFrame, target: str, years: Sequence[int],
 
 def feature_columns(matrix: DataFrame) -> list[str]:
     """The feature columns of a matrix (everything but keys, label, split and fold)."""
-    skip = {"label", "split", "position", "fold", "prediction"}
+    skip = {"label", "label_count", "split", "position", "fold", "prediction"}
     return [c for c in matrix.columns if c not in skip and not c.startswith("key_")]
 
 

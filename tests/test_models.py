@@ -6,6 +6,7 @@ import itertools
 from math import factorial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators import explain, models
@@ -103,3 +104,17 @@ def test_shap_tables(spark):
     assert ranked[0].feature == "a"
     dep = explain.feature_dependence(long, bins=5)
     assert dep.groupBy().sum("rows").first()[0] == 900
+
+
+def test_concurrent_steps_keep_order_and_raise(spark):
+    from tripflow.session import run_concurrently
+
+    df = spark.range(100)
+    tasks = [lambda k=k: df.where(f"id % 4 = {k}").count() * 10 + k for k in range(4)]
+    assert run_concurrently(tasks, 4) == [250, 251, 252, 253]
+
+    def broken():
+        raise ValueError("step failed")
+
+    with pytest.raises(ValueError, match="step failed"):
+        run_concurrently([lambda: df.count(), broken], 2)

@@ -31,7 +31,7 @@ from tripflow.operators.explain import tree_ensemble
 from tripflow.operators.requests import validate_requests
 from tripflow.plans.common import table
 from tripflow.plans.demand import peak_demand
-from tripflow.session import checkpoint_dir, ship_package
+from tripflow.session import checkpoint_dir, run_concurrently, ship_package
 
 MODEL_NAMES = ["TBATS", "XGBoost", "XGBoost with time-lagged features"]
 MODEL_KEYS = {"TBATS": "tbats", "XGBoost": "xgboost", "XGBoost with time-lagged features": "xgboost_lagged"}
@@ -67,9 +67,13 @@ def demand_model_run(spark: SparkSession, data_dir: str, model_dir: str | None =
     data = _split_with_folds(spark, data_dir)
     tb = forecast.seasonal_forecast(data.select(*CALENDAR, "count", "split"), "count", (7, 84))
     tbats = tb.select(*CALENDAR, "count", "split", F.lit("TBATS").alias("model"), "prediction")
-    plain, plain_model = _tree_predictions(data, CALENDAR, "XGBoost")
-    lagged, lagged_model = _tree_predictions(data, CALENDAR + LAGS, "XGBoost with time-lagged features")
-    preds = tbats.unionByName(plain).unionByName(lagged).checkpoint(eager=True)
+    # The three forecasters are independent: fit them at the same time.
+    fitted_tbats, (plain, plain_model), (lagged, lagged_model) = run_concurrently([
+        lambda: tbats.checkpoint(eager=True),
+        lambda: _tree_predictions(data, CALENDAR, "XGBoost"),
+        lambda: _tree_predictions(data, CALENDAR + LAGS, "XGBoost with time-lagged features"),
+    ], 3)
+    preds = fitted_tbats.unionByName(plain).unionByName(lagged).checkpoint(eager=True)
     test = preds.where(F.col("split") == "test")
     board = models.leaderboard([(n, models.metrics(test.where(F.col("model") == n), "count", "prediction",
                                                    "actual")) for n in MODEL_NAMES])
@@ -115,8 +119,10 @@ def tbats_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned boosted-tree forecasts with and without eight row lags."""
     data = _split_with_folds(spark, data_dir)
-    plain, _ = _tree_predictions(data, CALENDAR, "XGBoost")
-    lagged, _ = _tree_predictions(data, CALENDAR + LAGS, "XGBoost with time-lagged features")
+    (plain, _), (lagged, _) = run_concurrently([
+        lambda: _tree_predictions(data, CALENDAR, "XGBoost"),
+        lambda: _tree_predictions(data, CALENDAR + LAGS, "XGBoost with time-lagged features"),
+    ], 2)
     return plain.unionByName(lagged)
 
 

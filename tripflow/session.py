@@ -9,9 +9,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(app_name: str = "tripflow", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -85,3 +89,24 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     sc._tripflow_shipped = True
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = 4) -> list[T]:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at once.
+
+    Model fits on small matrices are bound by per-job latency, not by data;
+    submitting several fits together keeps the executors busy, as
+    ``CrossValidator(parallelism=...)`` does for its candidates. Results come
+    back in task order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    if len(tasks) <= 1 or parallelism <= 1:
+        return [t() for t in tasks]
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(wrap(t)) for t in tasks]
+        return [f.result() for f in futures]

@@ -118,3 +118,56 @@ def test_concurrent_steps_keep_order_and_raise(spark):
 
     with pytest.raises(ValueError, match="step failed"):
         run_concurrently([lambda: df.count(), broken], 2)
+
+
+def _partner_scores_by_hand(rows, feature, features):
+    """The run-correlation rule written out directly with NumPy, row by row."""
+    ref = sorted((r for r in rows if r[1] == feature), key=lambda r: (r[2], r[0]))
+    keys = [r[0] for r in ref]
+    contrib = np.array([r[3] for r in ref])
+    values = {(r[0], r[1]): r[2] for r in rows}
+    step = max(min(len(ref) // 10, 50), 1)
+    scores = {}
+    for other in features:
+        if other == feature:
+            continue
+        v_all = np.array([values[(k, other)] for k in keys])
+        total = 0.0
+        if np.abs([values[(k, other)] for k, f in values if f == other]).sum() >= 1e-8:
+            for j in range(0, len(keys), step):
+                a, b = contrib[j:j + step], v_all[j:j + step]
+                if np.std(a) > 0 and np.std(b) > 0:
+                    total += abs(np.corrcoef(a, b)[0, 1])
+        scores[other] = total
+    return scores
+
+
+def test_interaction_partner_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    features = ["hour", "month", "pagerank", "zeros"]
+    n = 137
+    hour = rng.integers(0, 24, n).astype(float)
+    month = rng.integers(1, 13, n).astype(float)
+    pagerank = rng.random(n)
+    rows = []
+    for i in range(n):
+        vals = {"hour": hour[i], "month": month[i], "pagerank": pagerank[i], "zeros": 0.0}
+        # Made-up contributions: hour's depends on month, with ties in hour values.
+        contrib = {"hour": 0.3 * month[i] + 0.01 * rng.standard_normal(), "month": 0.1 * hour[i],
+                   "pagerank": rng.standard_normal(), "zeros": 0.0}
+        rows += [(i, f, float(vals[f]), float(contrib[f])) for f in features]
+    df = spark.createDataFrame(rows, "position long, feature string, value double, contribution double")
+    got = explain.interaction_partner(df).collect()
+    by_feature = {}
+    for r in got:
+        by_feature.setdefault(r["feature"], []).append(r)
+    for f in features:
+        want = _partner_scores_by_hand(rows, f, features)
+        have = {r["partner"]: r["score"] for r in by_feature[f]}
+        assert set(have) == set(want)
+        for p in want:
+            assert have[p] == pytest.approx(want[p], abs=1e-9)
+        ranked = sorted(by_feature[f], key=lambda r: r["rank"])
+        assert [r["rank"] for r in ranked] == list(range(1, len(features)))
+    assert sorted(by_feature["hour"], key=lambda r: r["rank"])[0]["partner"] == "month"
+    assert {r["partner"]: r["score"] for r in by_feature["hour"]}["zeros"] == 0.0

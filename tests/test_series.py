@@ -74,3 +74,15 @@ def test_seasonal_forecast_beats_seasonal_naive(spark):
         err = np.abs(test["count"] - test["prediction"]).mean()
         naive = np.abs(test["count"].to_numpy() - g["count"].shift(7)[g.split == "test"].to_numpy()).mean()
         assert err < naive
+
+
+def test_forecast_frame_places_values_by_split(spark):
+    df = series.ordered_split(series_df(spark, range(10, 30)))
+    pred = df.withColumn("prediction", df["count"] + 0.5).withColumn("model", df["split"].substr(1, 0))
+    out = forecast.forecast_frame(pred).orderBy("position").collect()
+    assert [r["position"] for r in out] == list(range(20))
+    train, test = out[:16], out[16:]
+    assert all(r["split"] == "train" and r["observed_test"] is None and r["forecast"] is None for r in train)
+    assert all(r["split"] == "test" and r["observed_train"] is None and r["fitted"] is None for r in test)
+    assert [r["observed_train"] for r in train] == [float(v) for v in range(10, 26)]
+    assert [r["forecast"] for r in test] == [v + 0.5 for v in range(26, 30)]

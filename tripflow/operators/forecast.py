@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.session import ship_package
@@ -280,3 +280,25 @@ def stationarity(series: DataFrame, value: str = "count", by: Sequence[str] = ()
         return data.groupBy(*keys).applyInPandas(run, out_schema)
     data = data.withColumn("_series", F.lit(0))
     return data.groupBy("_series").applyInPandas(lambda pdf: run(pdf.drop(columns=["_series"])), out_schema)
+
+
+def forecast_frame(predictions: DataFrame, order_by: Sequence[str] = ("year", "month", "weekday"),
+                   by: Sequence[str] = ("model",), value: str = "count",
+                   prediction: str = "prediction") -> DataFrame:
+    """Observed, fitted and forecast values of a series on one axis, the forecast chart as a table.
+
+    ``predictions`` has one row per series point with its ``split``. Each row
+    gets its ``position`` in the series (per ``by`` key, in ``order_by``
+    order) and four columns: ``observed_train`` and ``fitted`` on training
+    rows, ``observed_test`` and ``forecast`` on test rows, null elsewhere.
+    A series holds one row per calendar bucket, so the window per key is small.
+    """
+    w = Window.partitionBy(*by).orderBy(*order_by)
+    train = F.col("split") == F.lit("train")
+    test = F.col("split") == F.lit("test")
+    return predictions.select(
+        *by, *order_by, "split", (F.row_number().over(w) - 1).cast("int").alias("position"),
+        F.when(train, F.col(value).cast("double")).alias("observed_train"),
+        F.when(train, F.col(prediction)).alias("fitted"),
+        F.when(test, F.col(value).cast("double")).alias("observed_test"),
+        F.when(test, F.col(prediction)).alias("forecast"))

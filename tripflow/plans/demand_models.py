@@ -109,6 +109,12 @@ def best_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run["predictions"].where(F.col("model") == F.lit(run["best"]))
 
 
+def best_forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best forecaster's chart table: observed, fitted and forecast values by series position."""
+    run = demand_model_run(spark, data_dir)
+    return forecast.forecast_frame(run["predictions"].where(F.col("model") == F.lit(run["best"])))
+
+
 def tbats_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal state-space-style forecast: fitted values for train and forecasts for test."""
     data = peak_demand(spark, data_dir)

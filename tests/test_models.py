@@ -104,6 +104,9 @@ def test_shap_tables(spark):
     assert ranked[0].feature == "a"
     dep = explain.feature_dependence(long, bins=5)
     assert dep.groupBy().sum("rows").first()[0] == 900
+    partners = explain.interaction_partner(long, row_key="id").collect()
+    assert sorted((r.feature, r.rank) for r in partners) == [(f, k) for f in "abc" for k in (1, 2)]
+    assert all(r.score >= 0 and r.feature != r.partner for r in partners)
 
 
 def test_concurrent_steps_keep_order_and_raise(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tripflow.operators import forecast, series
 
@@ -86,3 +87,20 @@ def test_forecast_frame_places_values_by_split(spark):
     assert all(r["split"] == "test" and r["observed_train"] is None and r["fitted"] is None for r in test)
     assert [r["observed_train"] for r in train] == [float(v) for v in range(10, 26)]
     assert [r["forecast"] for r in test] == [v + 0.5 for v in range(26, 30)]
+
+
+def test_keyed_seasonal_forecast_equals_each_series_alone(spark):
+    t = np.arange(120)
+    a = 100 + 10 * np.sin(2 * np.pi * t / 7) + t * 0.2
+    b = 40 + 5 * np.cos(2 * np.pi * t / 7)
+    both = series_df(spark, a, "a").unionByName(series_df(spark, b, "b")).unionByName(
+        series_df(spark, range(5), "short"))
+    keyed = forecast.seasonal_forecast(series.ordered_split(both, by=["key"]), "count", (7, 84), by=["key"])
+    got = {(r["key"], r["year"], r["month"], r["weekday"]): (r["prediction"], r["status"]) for r in keyed.collect()}
+    for key, values in (("a", a), ("b", b)):
+        alone = forecast.seasonal_forecast(series.ordered_split(series_df(spark, values)), "count", (7, 84))
+        for r in alone.collect():
+            pred, status = got[(key, r["year"], r["month"], r["weekday"])]
+            assert status == r["status"] == "ok"
+            assert pred == pytest.approx(r["prediction"], rel=1e-9, abs=1e-9)
+    assert {v[1] for k, v in got.items() if k[0] == "short"} == {"too_short"}

@@ -30,7 +30,7 @@ from tripflow.operators import forecast, models, series
 from tripflow.operators.explain import tree_ensemble
 from tripflow.operators.requests import validate_requests
 from tripflow.plans.common import table
-from tripflow.plans.demand import peak_demand
+from tripflow.plans.demand import peak_demand, station_peak_demand
 from tripflow.session import checkpoint_dir, run_concurrently, ship_package
 
 MODEL_NAMES = ["TBATS", "XGBoost", "XGBoost with time-lagged features"]
@@ -115,6 +115,33 @@ def best_forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_frame(run["predictions"].where(F.col("model") == F.lit(run["best"])))
 
 
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal forecaster run per start station on that station's peak-demand series.
+
+    Each station's series is split 80/20 in calendar order and fitted on the
+    executors, one grouped task per station. A series has one row per
+    calendar bucket, so the busiest station costs no more than a quiet one.
+    Stations with fewer than 14 training points get status ``too_short``
+    and no predictions.
+    """
+    peak = station_peak_demand(spark, data_dir)
+    split = series.ordered_split(peak, by=["station_name"])
+    return forecast.seasonal_forecast(split.select("station_name", *CALENDAR, "count", "split"), "count",
+                                      (7, 84), by=["station_name"])
+
+
+def station_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: train and test rows, fit status and test MAE, RMSE and MAPE (divided by the actual)."""
+    checkpoint_dir(spark)
+    f = station_demand_forecast(spark, data_dir).checkpoint(eager=True)
+    test = f.where((F.col("split") == "test") & (F.col("status") == "ok"))
+    scores = models.metrics(test, "count", "prediction", "actual", by=["station_name"])
+    rows = f.groupBy("station_name").agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"), F.max("status").alias("status"))
+    return rows.join(scores, "station_name", "left")
+
+
 def tbats_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal state-space-style forecast: fitted values for train and forecasts for test."""
     data = peak_demand(spark, data_dir)

@@ -104,3 +104,23 @@ def test_keyed_seasonal_forecast_equals_each_series_alone(spark):
             assert status == r["status"] == "ok"
             assert pred == pytest.approx(r["prediction"], rel=1e-9, abs=1e-9)
     assert {v[1] for k, v in got.items() if k[0] == "short"} == {"too_short"}
+
+
+def test_keyed_stationarity_equals_each_series_alone(spark):
+    rng = np.random.default_rng(3)
+    walk = 200 + np.cumsum(rng.standard_normal(150))
+    noise = 50 + rng.standard_normal(150)
+    keyed = forecast.stationarity(
+        series_df(spark, walk * 10, "walk").unionByName(series_df(spark, noise * 10, "noise")), "count",
+        by=["key"]).collect()
+    got = {r["key"]: r.asDict() for r in keyed}
+    for key, values in (("walk", walk * 10), ("noise", noise * 10)):
+        alone = forecast.stationarity(series_df(spark, values), "count").first().asDict()
+        for col, v in alone.items():
+            if col == "key":
+                continue
+            if isinstance(v, float):
+                assert got[key][col] == pytest.approx(v, rel=1e-9, abs=1e-12)
+            else:
+                assert got[key][col] == v
+    assert got["noise"]["p_value"] < got["walk"]["p_value"]

@@ -164,6 +164,11 @@ def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.stationarity(peak_demand(spark, data_dir), "count")
 
 
+def station_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Augmented Dickey-Fuller test per start station's peak-demand series, one grouped task each."""
+    return forecast.stationarity(station_peak_demand(spark, data_dir), "count", by=["station_name"])
+
+
 def _bucket_index(year, month, weekday):
     return (year * 12 + (month - 1)) * 7 + weekday
 

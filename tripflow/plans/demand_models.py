@@ -32,6 +32,7 @@ from tripflow.operators.requests import validate_requests
 from tripflow.plans.common import table
 from tripflow.plans.demand import peak_demand, station_peak_demand
 from tripflow.session import checkpoint_dir, run_concurrently, ship_package
+from tripflow.sources import model_tables
 
 MODEL_NAMES = ["TBATS", "XGBoost", "XGBoost with time-lagged features"]
 MODEL_KEYS = {"TBATS": "tbats", "XGBoost": "xgboost", "XGBoost with time-lagged features": "xgboost_lagged"}
@@ -84,6 +85,7 @@ def demand_model_run(spark: SparkSession, data_dir: str, model_dir: str | None =
     plain_model.write().overwrite().save(f"{model_dir}/xgboost")
     lagged_model.write().overwrite().save(f"{model_dir}/xgboost_lagged")
     board.write.mode("overwrite").parquet(f"{model_dir}/leaderboard")
+    model_tables.write_metrics(board, f"{model_dir}/metrics")
     data.select(*CALENDAR, "count", "split").write.mode("overwrite").parquet(f"{model_dir}/series")
     spark.createDataFrame([(json.dumps({"best": MODEL_KEYS.get(best_name)}),)], "meta string") \
         .write.mode("overwrite").text(f"{model_dir}/best")

@@ -124,3 +124,24 @@ def test_hours_are_independent(spark, hours):
     assert abs(sum(v for (h, _), v in pr.items() if h == 0) - 1) < 1e-9
     assert abs(pr[(1, "A")] - 0.1490) < 1e-4
     assert np.isclose(sum(v for (h, _), v in pr.items() if h == 1), 1)
+
+
+def test_feature_table_matches_separately_built_graph_features(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tripflow.plans import graph as graph_jobs
+
+    table = graph_jobs.station_feature_table(spark, small_dir)
+    lags = graph_jobs.graph_feature_lags(spark, small_dir)
+    keys = ["station_name", "year", "month", "weekday", "hour"]
+    measures = [c for c in lags.columns if c not in keys + ["outgoing_bikes", "incoming_bikes", "net_bikes"]]
+    assert len(measures) == 5 * 24
+    assert table.count() == lags.count()
+    a = table.select(*keys, *[F.col(c).alias(f"a_{c}") for c in measures])
+    b = lags.select(*keys, *[F.col(c).alias(f"b_{c}") for c in measures])
+    joined = a.join(b, keys, "full")
+    assert joined.count() == lags.count()
+    diff = [F.max(F.abs(F.coalesce(F.col(f"a_{c}"), F.lit(-7.0)) - F.coalesce(F.col(f"b_{c}"), F.lit(-7.0))))
+            for c in measures]
+    worst = joined.agg(F.greatest(*diff).alias("d")).first()["d"]
+    assert worst < 1e-9

@@ -75,13 +75,20 @@ def station_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     130 columns: the five panel keys, three flows, two coordinates, five graph
     measures and their 115 lags.
+
+    The feed is ingested once (one shuffle by ride) and the pruned trips are
+    checkpointed; the panel, the station locations and the hourly graphs are
+    all derived from that table.
     """
+    checkpoint_dir(spark)
     t = trips(spark, data_dir, ["ride_id", "started_at", "ended_at", "start_station_name",
                                 "start_lat", "start_lng", "end_station_name", "end_lat", "end_lng"])
+    t = t.checkpoint(eager=True)
     panel = flows.station_net_flow(t)
     located = flows.attach_locations(panel, stations.station_locations(t)).withColumnsRenamed(
         {"latitude": "latitudes", "longitude": "longitudes"})
-    return graph.graph_feature_lags(located, station_graph_features(spark, data_dir))
+    edges = graph.od_edges(t).checkpoint(eager=True)
+    return graph.graph_feature_lags(located, graph.require_all_hours(graph.node_features(edges)))
 
 
 _EDGES_CTE = """

@@ -130,9 +130,12 @@ def test_feature_table_matches_separately_built_graph_features(spark, small_dir)
     from pyspark.sql import functions as F
 
     from tripflow.plans import graph as graph_jobs
+    from tripflow.plans import stations as station_jobs
 
     table = graph_jobs.station_feature_table(spark, small_dir)
-    lags = graph_jobs.graph_feature_lags(spark, small_dir)
+    # The same measures built the long way: panel and graph features from separate ingests.
+    lags = graph.graph_feature_lags(station_jobs.station_net_flow(spark, small_dir),
+                                    graph_jobs.station_graph_features(spark, small_dir))
     keys = ["station_name", "year", "month", "weekday", "hour"]
     measures = [c for c in lags.columns if c not in keys + ["outgoing_bikes", "incoming_bikes", "net_bikes"]]
     assert len(measures) == 5 * 24

@@ -64,10 +64,16 @@ def station_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_feature_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station panel with the five hourly graph measures and their 23 row lags."""
+    """The station panel with the five hourly graph measures and their 23 row lags.
+
+    The feed is ingested once; the panel and the hourly graphs share the
+    checkpointed trips.
+    """
+    checkpoint_dir(spark)
     t = trips(spark, data_dir, ["started_at", "ended_at", "start_station_name", "end_station_name"])
-    panel = flows.station_net_flow(t)
-    return graph.graph_feature_lags(panel, station_graph_features(spark, data_dir))
+    t = t.checkpoint(eager=True)
+    edges = graph.od_edges(t).checkpoint(eager=True)
+    return graph.graph_feature_lags(flows.station_net_flow(t), graph.require_all_hours(graph.node_features(edges)))
 
 
 def station_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

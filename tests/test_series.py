@@ -124,3 +124,25 @@ def test_keyed_stationarity_equals_each_series_alone(spark):
             else:
                 assert got[key][col] == v
     assert got["noise"]["p_value"] < got["walk"]["p_value"]
+
+
+def test_fill_calendar_gaps_zero_fills_each_key_to_the_last_bucket(spark):
+    rows = [("a", 2022, 1, 0, 5), ("a", 2022, 1, 3, 2), ("b", 2022, 1, 6, 1), ("b", 2022, 2, 1, 4),
+            ("c", 2022, 2, 1, 9)]
+    df = spark.createDataFrame(rows, "key string, year int, month int, weekday int, count bigint")
+    out = series.fill_calendar_gaps(df, ["key"])
+    assert out.columns == ["key", "year", "month", "weekday", "count"]
+    got = {k: [] for k in "abc"}
+    for r in out.orderBy("key", "year", "month", "weekday").collect():
+        got[r["key"]].append((r["month"], r["weekday"], r["count"]))
+    # The last bucket overall is (2022, 2, 1): 'a' spans 9 buckets, 'b' 3, 'c' 1.
+    assert got["a"] == [(1, 0, 5), (1, 1, 0), (1, 2, 0), (1, 3, 2), (1, 4, 0), (1, 5, 0), (1, 6, 0),
+                        (2, 0, 0), (2, 1, 0)]
+    assert got["b"] == [(1, 6, 1), (2, 0, 0), (2, 1, 4)]
+    assert got["c"] == [(2, 1, 9)]
+    # A year boundary: December's weekday 6 is followed by January's weekday 0.
+    edge = spark.createDataFrame([("k", 2022, 12, 6, 1), ("k", 2023, 1, 1, 2)],
+                                 "key string, year int, month int, weekday int, count bigint")
+    assert [(r.year, r.month, r.weekday, r["count"]) for r in
+            series.fill_calendar_gaps(edge, ["key"]).orderBy("year", "month", "weekday").collect()] == \
+        [(2022, 12, 6, 1), (2023, 1, 0, 0), (2023, 1, 1, 2)]

@@ -129,3 +129,27 @@ def seasonal_decompose(series: DataFrame, column: str = "count", period: int = 7
 def lagged_value(column: str, lag: int, by: Sequence[str], order_by: Sequence[str]) -> Column:
     """The value of ``column`` ``lag`` rows earlier within the key."""
     return F.lag(column, lag).over(_window(by, order_by))
+
+
+def fill_calendar_gaps(series: DataFrame, by: Sequence[str], value: str = "count") -> DataFrame:
+    """Zero-fill the missing ``(year, month, weekday)`` buckets of each keyed series.
+
+    A key's series runs from its first bucket to the last bucket of all
+    keys; a bucket without rows gets ``value`` 0 (no trips, so a peak of 0).
+    Buckets are numbered ``(year * 12 + month - 1) * 7 + weekday`` and each
+    key's range is exploded from that number, so the rows made are bounded
+    by keys times calendar buckets, not by trips. Other columns are dropped.
+    """
+    keys = list(by)
+    idx = (F.col("year") * 12 + F.col("month") - 1) * 7 + F.col("weekday")
+    numbered = series.select(*keys, idx.alias("_b"), value)
+    last = numbered.agg(F.max("_b").alias("_last")).withColumn("_one", F.lit(1))
+    spans = (numbered.groupBy(*keys).agg(F.min("_b").alias("_first")).withColumn("_one", F.lit(1))
+             .join(F.broadcast(last), "_one")
+             .select(*keys, F.explode(F.sequence("_first", "_last")).alias("_b")))
+    filled = spans.join(numbered, keys + ["_b"], "left")
+    return filled.select(
+        *keys, (F.floor(F.col("_b") / 84)).cast("int").alias("year"),
+        (F.floor((F.col("_b") % 84) / 7) + 1).cast("int").alias("month"),
+        (F.col("_b") % 7).cast("int").alias("weekday"),
+        F.coalesce(F.col(value), F.lit(0)).cast(series.schema[value].dataType).alias(value))

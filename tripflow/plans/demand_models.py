@@ -123,10 +123,12 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Each station's series is split 80/20 in calendar order and fitted on the
     executors, one grouped task per station. A series has one row per
     calendar bucket, so the busiest station costs no more than a quiet one.
-    Stations with fewer than 14 training points get status ``too_short``
-    and no predictions.
+    Missing buckets (days without departures) are zero-filled from the
+    station's first bucket to the last bucket of the data, so the weekly
+    season stays in phase. Stations with fewer than 14 training points get
+    status ``too_short`` and no predictions.
     """
-    peak = station_peak_demand(spark, data_dir)
+    peak = series.fill_calendar_gaps(station_peak_demand(spark, data_dir), ["station_name"])
     split = series.ordered_split(peak, by=["station_name"])
     return forecast.seasonal_forecast(split.select("station_name", *CALENDAR, "count", "split"), "count",
                                       (7, 84), by=["station_name"])
@@ -167,8 +169,9 @@ def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Augmented Dickey-Fuller test per start station's peak-demand series, one grouped task each."""
-    return forecast.stationarity(station_peak_demand(spark, data_dir), "count", by=["station_name"])
+    """The Augmented Dickey-Fuller test per start station's zero-filled peak-demand series, one task each."""
+    peak = series.fill_calendar_gaps(station_peak_demand(spark, data_dir), ["station_name"])
+    return forecast.stationarity(peak, "count", by=["station_name"])
 
 
 def _bucket_index(year, month, weekday):

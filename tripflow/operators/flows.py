@@ -55,17 +55,25 @@ def station_inflow(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incoming_bikes")))
 
 
-def station_net_flow(trips: DataFrame) -> DataFrame:
+def station_net_flow(trips: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """The station panel: departures, arrivals and ``net_bikes = in - out``.
 
     One row per station and hourly bucket present on either side; the other
     side is 0. Null station names and arrivals without an end time are left
-    out.
+    out. With ``buckets`` (rows of ``year, month, weekday, hour``), only the
+    panel rows of those buckets are built: each endpoint is semi-joined with
+    the distinct buckets (at most 2,016 a year, so broadcast) before the
+    aggregation, so the shuffle carries only the selected hours.
     """
     s, e = F.col("started_at"), F.col("ended_at")
     start = _bucket_struct(F.col("start_station_name"), s, 1, 0)
     end = F.when(e.isNotNull(), _bucket_struct(F.col("end_station_name"), e, 0, 1))
-    return (_endpoints(trips, start, end)
+    ends = _endpoints(trips, start, end)
+    if buckets is not None:
+        keys = STATION_BUCKET[1:]
+        wanted = buckets.select(*[F.col(k).cast("int").alias(k) for k in keys]).distinct()
+        ends = ends.join(F.broadcast(wanted), keys, "left_semi")
+    return (ends
             .groupBy(*STATION_BUCKET)
             .agg(F.sum("_out").cast("bigint").alias("outgoing_bikes"),
                  F.sum("_in").cast("bigint").alias("incoming_bikes"))

@@ -82,8 +82,9 @@ def map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_flow_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map markers of observed net bikes for each scenario's bucket."""
     t = trips(spark, data_dir, _ENDPOINTS + ["ended_at"])
-    return flows.net_flow_markers(flows.station_net_flow(t), stations.station_locations(t),
-                                  table(spark, data_dir, "scenarios"))
+    scenarios = table(spark, data_dir, "scenarios")
+    panel = flows.station_net_flow(t, buckets=scenarios)
+    return flows.net_flow_markers(panel, stations.station_locations(t), scenarios)
 
 
 def read_station_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,15 +138,15 @@ def fill_calendar_gaps(series: DataFrame, by: Sequence[str], value: str = "count
     keys; a bucket without rows gets ``value`` 0 (no trips, so a peak of 0).
     Buckets are numbered ``(year * 12 + month - 1) * 7 + weekday`` and each
     key's range is exploded from that number, so the rows made are bounded
-    by keys times calendar buckets, not by trips. Other columns are dropped.
+    by keys times calendar buckets, not by trips. The last bucket is a scalar
+    subquery (one aggregate value). Other columns are dropped.
     """
     keys = list(by)
     idx = (F.col("year") * 12 + F.col("month") - 1) * 7 + F.col("weekday")
     numbered = series.select(*keys, idx.alias("_b"), value)
-    last = numbered.agg(F.max("_b").alias("_last")).withColumn("_one", F.lit(1))
-    spans = (numbered.groupBy(*keys).agg(F.min("_b").alias("_first")).withColumn("_one", F.lit(1))
-             .join(F.broadcast(last), "_one")
-             .select(*keys, F.explode(F.sequence("_first", "_last")).alias("_b")))
+    last = numbered.agg(F.max("_b")).scalar()
+    spans = (numbered.groupBy(*keys).agg(F.min("_b").alias("_first"))
+             .select(*keys, F.explode(F.sequence("_first", last)).alias("_b")))
     filled = spans.join(numbered, keys + ["_b"], "left")
     return filled.select(
         *keys, (F.floor(F.col("_b") / 84)).cast("int").alias("year"),

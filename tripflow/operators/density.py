@@ -90,12 +90,12 @@ def origin_density(points: DataFrame, by: str, lat: str = "start_lat", lng: str
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull() & F.col(by).isNotNull()).select(
         F.col(by).cast("int").alias("group"), F.col(lat).alias("_y"), F.col(lng).alias("_x"))
-    total = pts.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = pts.agg(F.count(F.lit(1))).scalar()
     stats = (pts.groupBy("group").agg(
         F.count(F.lit(1)).alias("n"), F.var_samp("_y").alias("v_lat"), F.var_samp("_x").alias("v_lng"),
         F.covar_samp("_y", "_x").alias("c"), F.min("_y").alias("y_min"), F.max("_y").alias("y_max"),
         F.min("_x").alias("x_min"), F.max("_x").alias("x_max"))
-        .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one"))
+        .withColumn("_total", total))
     f2 = F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     f1 = F.pow(F.col("n").cast("double"), F.lit(-2.0 / 5.0))
     stats = stats.select(

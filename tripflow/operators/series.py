@@ -52,8 +52,7 @@ def _with_count(df: DataFrame, by: Sequence[str], name: str = "_n") -> DataFrame
     if keys:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
         return df.join(counts, keys)
-    counts = df.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one").drop("_one")
+    return df.withColumn(name, df.agg(F.count(F.lit(1))).scalar())
 
 
 def ordered_split(series: DataFrame, order_by: Sequence[str] = SERIES_ORDER,

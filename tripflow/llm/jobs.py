@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, fingerprints, language, quality_model, quality_rules, samples
+from tripflow.llm import bpe, fingerprints, language, line_dedup, near_dedup, packing, quality_model, quality_rules, samples, token_files
+from tripflow.session import scratch_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,3 +47,31 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Encode and decode every document with the lower-case word vocabulary."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoded_and_decoded(read(spark, data_dir, "documents"), path)
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Write the byte-level ids of all documents to token files and read them back.
+
+    ``folder`` defaults to a new one below the session's checkpoint folder.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    manifest, codec = token_files.write_token_files(
+        read(spark, data_dir, "documents"), path, folder or scratch_path(spark, "token-files"))
+    return token_files.read_token_files(manifest, codec)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the ids of all documents into training sequences of 4,096 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read(spark, data_dir, "documents"), path)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose sets of word pairs are at least 80 percent alike."""
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents"), shingle_words=2, similarity=80)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier document or line already has."""
+    return line_dedup.deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
@@ -25,12 +25,13 @@ from tripflow.session import ship_package
 
 #: Words in a shingle, and the similarity (percent) from which documents are linked.
 SHINGLE_WORDS, SIMILARITY = 5, 80
-#: A pair at 80 percent shares one of 48 bands of 6 registers with probability 1 - 5e-7.
-BANDS, ROWS = 48, 6
+#: A pair at 80 percent shares one of 40 bands of 6 registers with probability 1 - 5e-6.
+BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
-#: Ratio of neighbouring register levels, and the highest level.
-RATIO, TOP = 1.001, 65534
-#: Pairs whose estimated similarity is below are unrelated; 80 percent is over 12 standard deviations away.
+#: Ratio of neighbouring register levels, rate of the exponential values, and the highest level.
+#: A register fits a byte for sets of one to a million shingles.
+RATIO, RATE, TOP = 1.1, 8, 254
+#: Pairs whose estimated similarity is below are unrelated; 80 percent is ten standard deviations away.
 UNRELATED = 0.45
 #: Documents of a group compared in one task.
 CELL = 2048
@@ -48,8 +49,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     least = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(values), SLAB):
         np.minimum(least, (values[at:at + SLAB, None] * FACTORS + SHIFTS).min(0), out=least)
-    exponential = -np.log1p(-(least + 0.5) / 2.0 ** 32)
-    return np.clip(np.floor(1 - np.log(exponential) / np.log(RATIO)), 0, TOP).astype(np.uint16)
+    exponential = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(RATIO)), 0, TOP).astype(np.uint8)
 
 
 def joint_estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
@@ -124,7 +125,7 @@ def _sketches(shingle_words: int):
 def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series, n_right: pd.Series) -> pd.Series:
     if not len(left):
         return pd.Series([], dtype=float)
-    rows = [np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1) for s in (left, right)]
+    rows = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (left, right)]
     return pd.Series(joint_estimate(*rows, n_left.to_numpy(float), n_right.to_numpy(float)))
 
 
@@ -165,14 +166,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     real = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "digest", "digest2"]
     first = real.groupBy(same).agg(F.min("doc_id").alias("first"))
-    chosen = real.join(first.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id", *same])
-
-    banded = chosen.select("doc_id", F.explode("bands").alias("band"))
-    pairs = (banded.join(banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("band", "least"), "band")
-             .where("doc_id != least").select("doc_id", "least").distinct())
+    banded = (real.select("doc_id", *same, "bands").join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *same], "left_semi")
+              .select("doc_id", F.explode("bands").alias("band")))
+    pairs = (banded.select("doc_id", F.min("doc_id").over(Window.partitionBy("band")).alias("least"))
+             .where("doc_id != least").distinct())
+    side = lambda name: real.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
     estimate = F.pandas_udf(_estimate, "double")
-    side = lambda name: chosen.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
     related = (pairs.join(side("doc_id"), "doc_id").join(side("least"), "least")
                .where(estimate("doc_id_r", "least_r", "doc_id_n", "least_n") >= UNRELATED).select("doc_id", "least"))
     groups = connected_components(related)

@@ -27,7 +27,7 @@ LONGEST, BITS = 4, 15
 #: Texts scored by one matrix product.
 BLOCK = 64
 #: Labelled texts used for fitting: per language, in all, and those that serve as landmarks.
-PER_LANGUAGE, SAMPLE, LANDMARKS = 600, 4000, 600
+PER_LANGUAGE, SAMPLE, LANDMARKS = 600, 4000, 400
 UNDETERMINED = "und"
 HAS_LETTER = regex.compile(r"\p{L}")
 
@@ -59,12 +59,16 @@ class LanguageModel:
                                for k in range(0, len(texts), BLOCK)]).clip(0, 1)
 
 
-def fit(languages: list[str], found: np.ndarray, ridge: float = 1e-3) -> LanguageModel:
-    """Fit on one row of :func:`presence` per text; the first rows are the landmarks."""
+def fit(languages: list[str], bits: np.ndarray, ridge: float = 1e-3) -> LanguageModel:
+    """Fit on the packed bits of one row of :func:`presence` per text; the first rows are the landmarks.
+
+    Rows are unpacked a block at a time, so the driver holds the landmarks and
+    one block in full.
+    """
     names = sorted(set(languages))
-    kernel_rows = normalised(found)
-    landmarks = kernel_rows[:LANDMARKS]
-    kernel = (kernel_rows @ landmarks.T).astype(np.float64)
+    rows = lambda start, end: normalised(np.unpackbits(bits[start:end], axis=1).astype(np.float32))
+    landmarks = rows(0, LANDMARKS)
+    kernel = np.concatenate([rows(k, k + BLOCK) @ landmarks.T for k in range(0, len(bits), BLOCK)]).astype(np.float64)
     targets = (np.array(languages)[:, None] == np.array(names)).astype(np.float64)
     gram = kernel.T @ kernel + ridge * len(kernel) * kernel[:len(landmarks)] + 1e-6 * np.eye(len(landmarks))
     dual = np.linalg.solve(gram, kernel.T @ targets)
@@ -90,8 +94,7 @@ def fit_language_model(docs: DataFrame, may_learn: Column) -> LanguageModel | No
             .select("doc_id", "lang", bits("text").alias("bits")).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
     if not rows:
         return None
-    found = np.unpackbits(np.frombuffer(b"".join(r.bits for r in rows), np.uint8)).reshape(len(rows), -1)
-    return fit([r.lang for r in rows], found.astype(np.float32))
+    return fit([r.lang for r in rows], np.frombuffer(b"".join(r.bits for r in rows), np.uint8).reshape(len(rows), -1))
 
 
 def predicted_language(text: Column, model: LanguageModel | None) -> Column:

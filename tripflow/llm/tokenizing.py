@@ -13,6 +13,8 @@ import numpy as np
 
 #: Distinct pieces a worker remembers; beyond that it starts afresh.
 REMEMBERED_PIECES = 1_000_000
+#: ASCII punctuation without the apostrophe, which may belong to a contraction.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class IdEncoder:
@@ -26,6 +28,7 @@ class IdEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         #: Pieces that begin with two white-space characters: they may belong to what stands before.
         self.unsafe: set[str] = set()
@@ -45,10 +48,19 @@ class IdEncoder:
                 pieces.difference(self.known)) > REMEMBERED_PIECES:
             self.known.clear()
             self.unsafe.clear()
-        new = list(pieces.difference(self.known))
-        self.known.update(zip(new, self._ask(new)))
+        new = {p: self._parts(p) for p in pieces.difference(self.known)}
+        ask = list({part for parts in new.values() for part in parts}.difference(self.known))
+        self.known.update(zip(ask, self._ask(ask)))
+        self.known.update((p, b"".join(map(self.known.__getitem__, parts))) for p, parts in new.items() if len(parts) > 1)
         self.unsafe.update(p for p in new if p[1:2].isspace())
 
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """A word and the punctuation after it, which tokenize on their own."""
+        word = piece.rstrip(PUNCTUATION)
+        if word == piece or not word[-1:].isalpha() or any(s in piece for s in self.specials):
+            return (piece,)
+        return word, piece[len(word):]
+
     def _ask(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, self.dtype).tobytes() for f in found]

@@ -20,6 +20,7 @@ JOBS = [
     (demand.duration_by_month, demand.DURATION_BY_MONTH_SQL),
     (demand.duration_by_weekday, demand.DURATION_BY_WEEKDAY_SQL),
     (demand.station_peak_demand, demand.STATION_PEAK_DEMAND_SQL),
+    (demand.member_type_profile, demand.MEMBER_TYPE_PROFILE_SQL),
     (demand.demand_lags, demand.DEMAND_LAGS_SQL),
     (demand.peak_demand_split, demand.PEAK_DEMAND_SPLIT_SQL),
     (demand.peak_demand_folds, demand.PEAK_DEMAND_FOLDS_SQL),
@@ -30,6 +31,7 @@ JOBS = [
     (stations.station_inflow, stations.STATION_INFLOW_SQL),
     (stations.station_net_flow, stations.STATION_NET_FLOW_SQL),
     (stations.station_daily_net_flow, stations.STATION_DAILY_NET_FLOW_SQL),
+    (stations.station_rebalancing_gap, stations.STATION_REBALANCING_GAP_SQL),
     (stations.station_endpoints, stations.STATION_ENDPOINTS_SQL),
     (stations.build_station_locations, stations.BUILD_STATION_LOCATIONS_SQL),
     (stations.station_at_location, stations.STATION_AT_LOCATION_SQL),

@@ -62,7 +62,7 @@ def station_net_flow(trips: DataFrame, buckets: DataFrame | None = None) -> Data
     side is 0. Null station names and arrivals without an end time are left
     out. With ``buckets`` (rows of ``year, month, weekday, hour``), only the
     panel rows of those buckets are built: each endpoint is semi-joined with
-    the distinct buckets (at most 2,016 a year, so broadcast) before the
+    the distinct buckets (at most 2,016 a year) before the
     aggregation, so the shuffle carries only the selected hours.
     """
     s, e = F.col("started_at"), F.col("ended_at")
@@ -72,7 +72,7 @@ def station_net_flow(trips: DataFrame, buckets: DataFrame | None = None) -> Data
     if buckets is not None:
         keys = STATION_BUCKET[1:]
         wanted = buckets.select(*[F.col(k).cast("int").alias(k) for k in keys]).distinct()
-        ends = ends.join(F.broadcast(wanted), keys, "left_semi")
+        ends = ends.join(wanted, keys, "left_semi")
     return (ends
             .groupBy(*STATION_BUCKET)
             .agg(F.sum("_out").cast("bigint").alias("outgoing_bikes"),

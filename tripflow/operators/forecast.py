@@ -169,7 +169,7 @@ ADF_TAU_MAX = 2.74
 ADF_TAU_MIN = -18.83
 ADF_TAU_STAR = -1.61
 ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
-ADF_LARGE_P = (1.7339, 0.093202, -0.012745, -0.00010368)
+ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
 # MacKinnon (2010) critical values, regression with constant, one series:
 # c0 + c1/T + c2/T^2 + c3/T^3 for the 1%, 5% and 10% levels.

@@ -149,6 +149,7 @@ def leaderboard(named: Sequence[tuple[str, DataFrame]], extra: dict[str, Sequenc
 
 
 def best_by(board: DataFrame, metric: str = "mape") -> DataFrame:
-    """The row with the lowest ``metric``; the first listed wins a tie."""
-    best = board.agg(F.min_by("model", F.struct(F.col(metric), F.col("position"))).alias("model"))
+    """The row with the lowest ``metric``; the first listed wins a tie. Models without a score can't win."""
+    scored = board.where(F.col(metric).isNotNull() & ~F.isnan(metric))
+    best = scored.agg(F.min_by("model", F.struct(F.col(metric), F.col("position"))).alias("model"))
     return board.join(best, "model", "left_semi")

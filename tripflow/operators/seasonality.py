@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.demand import HOURLY_BUCKET, with_start_bucket
@@ -83,33 +83,20 @@ def profile_interval(rows: DataFrame, x: str, value: str, n_boot: int = 1000,
                      seed: int = 42, level: float = 0.95) -> DataFrame:
     """Bootstrap interval of the mean of ``value`` per ``x``.
 
-    Each resample draws the group's rows with replacement. Rather than moving
-    a group into one task, every row is replicated once per resample with a
-    Poisson(1) weight from a seeded hash of (seed, row key, resample), which is
-    the large-sample form of a multinomial resample; Spark then sums weighted
-    values per ``(x, resample)`` with partial aggregation, and
-    ``percentile`` over the ``n_boot`` resample means gives the bounds. The
-    result is reproducible for a fixed seed and independent of partitioning.
+    Each resample draws as many rows as the group has, with replacement: every
+    row stands for one draw per resample, and a seeded hash of the row's number
+    and the resample says which row is drawn. Spark averages the drawn values
+    per ``(x, resample)`` with partial aggregation, and ``percentile`` over the
+    ``n_boot`` means gives the bounds. The result is reproducible for a fixed
+    seed and independent of partitioning.
     """
     alpha = (1.0 - level) / 2.0
-    key_cols = [c for c in rows.columns]
-    keyed = rows.withColumn("_rk", F.xxhash64(*[F.col(c) for c in key_cols]))
-    reps = keyed.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
-    # Poisson(1) draw by inverting its CDF on a uniform hash value.
-    u = (F.shiftright(F.xxhash64(F.lit(seed), F.col("_rk"), F.col("_b")), 11).cast("double")
-         + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53)
-    cdf = []
-    p, acc = 0.36787944117144233, 0.0
-    for k in range(0, 12):
-        acc += p
-        cdf.append((k, acc))
-        p = p / (k + 1)
-    w = F.lit(12)
-    for k, c in reversed(cdf):
-        w = F.when(u < F.lit(c), F.lit(k)).otherwise(w)
-    reps = reps.withColumn("_w", w)
-    means = (reps.groupBy(x, "_b")
-             .agg(F.try_divide(F.sum(F.col("_w") * F.col(value)), F.sum("_w")).alias("_m")))
+    group = Window.partitionBy(x)
+    numbered = rows.select(x, value, (F.row_number().over(group.orderBy(*rows.columns)) - 1).cast("bigint").alias("_i"),
+                           F.count(F.lit(1)).over(group).alias("_n"))
+    draws = (numbered.select(x, "_i", "_n", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
+             .select(x, "_b", F.pmod(F.xxhash64(F.lit(seed), "_i", "_b"), F.col("_n")).alias("_i")))
+    means = draws.join(numbered.select(x, "_i", value), [x, "_i"]).groupBy(x, "_b").agg(F.avg(value).alias("_m"))
     bounds = means.groupBy(x).agg(
         F.percentile("_m", F.lit(alpha)).alias("lower"),
         F.percentile("_m", F.lit(1.0 - alpha)).alias("upper"))

@@ -34,15 +34,17 @@ def station_locations(trips: DataFrame) -> DataFrame:
     A station takes the start coordinates of its earliest-started departure;
     a station that never starts a trip takes the end coordinates of its
     earliest-started arrival. Ties go to the smallest latitude, then longitude.
-    Candidates without coordinates lose to any with them. Implemented as one
+    Candidates with both coordinates go before those with one, and these before
+    those with none. Implemented as one
     ``min`` of an ordering struct per name (partially aggregated), not as a
     positional first-wins de-duplication.
     """
     ends = station_endpoints(trips).where(F.col("station_name").isNotNull())
     order = F.struct(
         F.col("role"),
-        F.col("lat").isNull().alias("_lat_null"),
+        (F.col("lat").isNull().cast("int") + F.col("lng").isNull().cast("int")).alias("_missing"),
         F.col("started_at"),
+        F.col("lat").isNull().alias("_lat_null"),
         F.col("lat"),
         F.col("lng").isNull().alias("_lng_null"),
         F.col("lng"))

@@ -44,6 +44,17 @@ def duration_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duration_by_weekday(trips(spark, data_dir, _DURATION))
 
 
+def member_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rider mix: trips and mean duration per member type, bike type and start hour.
+
+    Durations are summed in whole microseconds, so the mean doesn't depend on the order of the rows.
+    """
+    microseconds = F.sum(F.round(F.col("duration_s") * 1e6).cast("bigint")).cast("double")
+    rides = trips(spark, data_dir, [*_DURATION, "member_casual", "rideable_type"])
+    return (rides.groupBy("member_casual", "rideable_type", F.hour("started_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.try_divide(microseconds, F.count("duration_s") * 1e6).alias("average_duration")))
+
+
 def station_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A peak-demand series per start station."""
     t = trips(spark, data_dir, ["started_at", "start_station_name"])
@@ -222,3 +233,10 @@ SELECT CAST(hour AS INTEGER) AS hour, CAST(NULL AS INTEGER) AS weekday, avg(c) A
 UNION ALL
 SELECT CAST(hour AS INTEGER), CAST(weekday AS INTEGER), avg(c), count(*) FROM h GROUP BY hour, weekday
 """)
+
+# Trips and mean duration per member type, bike type and start hour.
+MEMBER_TYPE_PROFILE_SQL = with_trips("""
+SELECT member_casual, rideable_type, CAST(hour(started_at) AS INTEGER) AS hour, count(*) AS trips,
+       CAST(sum(CAST(round(duration_s * 1000000) AS BIGINT)) AS DOUBLE) / nullif(count(duration_s) * 1e6, 0) AS average_duration
+FROM trips GROUP BY 1, 2, 3
+""")

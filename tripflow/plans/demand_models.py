@@ -40,7 +40,6 @@ CALENDAR = ["year", "month", "weekday"]
 LAGS = [f"lag_{i}" for i in range(1, 9)]
 TREE_GRID = {"maxDepth": [3, 5]}
 TREE_PARAMS = {"maxIter": 10, "stepSize": 0.1}
-REQUEST_GROUPS = 16
 
 
 def _split_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +185,7 @@ def forecast_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lies beyond it; ``xgboost_lagged`` forecasts recursively, feeding its
     own forecasts back as lags past the observed series; ``best`` uses the
     model that won the comparison. All answers are computed on the
-    executors: requests are spread over ``REQUEST_GROUPS`` hash groups, the
+    executors: requests are spread over as many hash groups as shuffle partitions, the
     (calendar-sized) series is copied to each group, and the fitted trees
     travel in the task closure (their size is set by the model parameters,
     not by the data).
@@ -198,7 +197,7 @@ def forecast_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                   .otherwise(F.col("model_key")))
     plain = tree_ensemble(run["xgboost"], spark)
     lagged = tree_ensemble(run["xgboost_lagged"], spark)
-    groups = REQUEST_GROUPS
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     series_df = (run["series"].select(*CALENDAR, "count", "split")
                  .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
     reqs = (resolved.where(F.col("valid")).select("request_id", "_use", *CALENDAR)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import flows, sampling, stations
@@ -35,6 +35,13 @@ def station_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.station_daily_net_flow(trips(spark, data_dir, _FLOW))
 
 
+def station_rebalancing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running net-bike balance per station and date, to size overnight rebalancing moves."""
+    so_far = Window.partitionBy("station_name").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return station_daily_net_flow(spark, data_dir).select(
+        "station_name", "date", "net_bikes", F.sum("net_bikes").over(so_far).alias("balance"))
+
+
 def station_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's start and end as two endpoint rows."""
     return stations.station_endpoints(trips(spark, data_dir, _ENDPOINTS))
@@ -178,7 +185,7 @@ _LOCATIONS_CTE = """
 , loc AS (
   SELECT station_name, lat AS latitude, lng AS longitude FROM ends WHERE station_name IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY station_name
-          ORDER BY role, lat IS NULL, started_at, lat, lng IS NULL, lng) = 1)
+          ORDER BY role, CAST(lat IS NULL AS INT) + CAST(lng IS NULL AS INT), started_at, lat, lng) = 1)
 """
 
 # The station panel: full outer join of departures and arrivals per bucket.
@@ -195,6 +202,12 @@ SELECT coalesce(o.station_name, i.station_name) AS station_name, coalesce(o.date
 FROM o FULL OUTER JOIN i ON o.station_name = i.station_name AND o.date = i.date
 """)
 
+# Running sum of each station's net bikes over its dates.
+STATION_REBALANCING_GAP_SQL = f"""
+SELECT station_name, date, net_bikes, CAST(sum(net_bikes) OVER (PARTITION BY station_name ORDER BY date) AS BIGINT) AS balance
+FROM ({STATION_DAILY_NET_FLOW_SQL})
+"""
+
 # Start and end endpoint rows of each trip.
 STATION_ENDPOINTS_SQL = with_trips("""
 SELECT ride_id, 0 AS role, start_station_name AS station_name, start_lat AS lat, start_lng AS lng, started_at FROM trips

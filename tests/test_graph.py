@@ -28,13 +28,17 @@ def test_degrees(spark):
     assert got == {"A": (2, 2), "B": (1, 1), "C": (1, 2), "D": (2, 1), "E": (1, 1), "F": (1, 2), "G": (1, 0)}
 
 
-def test_pagerank_both_ways(spark):
+def test_pagerank_seven(spark):
     want = {"A": 0.1490, "B": 0.0985, "C": 0.1188, "D": 0.1635, "E": 0.1741, "F": 0.1831, "G": 0.1130}
-    e = edges_df(spark, SEVEN)
-    for got in (by_name(graph.pagerank(e), "pagerank"), by_name(graph.pagerank_iterative(e), "pagerank")):
-        assert got.keys() == want.keys()
-        assert all(abs(got[k] - want[k]) < 1e-4 for k in want)
-        assert abs(sum(got.values()) - 1) < 1e-9
+    got = by_name(graph.pagerank(edges_df(spark, SEVEN)), "pagerank")
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-4 for k in want)
+    assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_pagerank_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(graph.PageRankDidNotConverge):
+        graph.pagerank(edges_df(spark, SEVEN), tol=0.0, max_iter=5)
 
 
 def test_betweenness_seven(spark):
@@ -80,12 +84,22 @@ def brute_betweenness(pairs):
 def test_betweenness_matches_brute_force(spark):
     rnd = random.Random(7)
     pairs = sorted({(f"s{rnd.randrange(25)}", f"s{rnd.randrange(25)}") for _ in range(70)})
-    got = by_name(graph.betweenness(edges_df(spark, pairs), sources_per_task=4), "betweenness")
+    got = by_name(graph.betweenness(edges_df(spark, pairs), tasks=7), "betweenness")
     want = brute_betweenness(pairs)
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_sums_over_edges_do_not_depend_on_the_slices(monkeypatch):
+    rng = np.random.default_rng(5)
+    source, target, x = rng.integers(0, 20, 90), np.sort(rng.integers(0, 20, 90)), rng.integers(0, 9, (20, 3)).astype(float)
+    want = np.zeros_like(x)
+    np.add.at(want, target, x[source])
+    for size in (1, 7, 1000):
+        monkeypatch.setattr(graph, "EDGE_SLICE", size)
+        assert (graph._summed_over_edges(x, source, target) == want).all()
+
+
 def modularity(pairs, labels):
     m = len(pairs)
     out = {v: 0 for v in labels}
@@ -106,10 +120,10 @@ def test_communities_seven(spark):
     assert abs(modularity(SEVEN, got) - 32 / 81) < 1e-12
 
 
-def test_no_merge_of_two_communities_raises_modularity():
+def test_no_merge_of_two_communities_raises_modularity(spark):
     rnd = random.Random(3)
     pairs = sorted({(f"s{rnd.randrange(30)}", f"s{rnd.randrange(30)}") for _ in range(90)})
-    labels = graph.greedy_modularity([a for a, _ in pairs], [b for _, b in pairs])
+    labels = by_name(graph.communities(edges_df(spark, pairs)), "community")
     base = modularity(pairs, labels)
     for c1, c2 in itertools.combinations(sorted(set(labels.values())), 2):
         merged = {v: (c1 if c == c2 else c) for v, c in labels.items()}

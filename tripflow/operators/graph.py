@@ -12,18 +12,17 @@ number of trips.
 
 * Degrees are one ``groupBy`` over both edge ends.
 * PageRank is a Spark loop of join and aggregate over all hours at once,
-  checkpointed every step; an hour leaves the loop when it converges.
+  checkpointed every few steps.
 * Betweenness (Brandes 2001) is split over sources: each task receives one
-  hour's edge list and a bucket of its sources, runs a vectorised
-  breadth-first search for all of them, and Spark sums the partial
-  dependencies per vertex.
-* Communities (greedy modularity, Clauset-Newman-Moore 2004) are a sequential
-  merge process per graph, so each hour's edge list goes to one task.
+  hour's edge list and a share of its sources, runs a vectorised
+  breadth-first search for them, and Spark sums the partial dependencies per
+  vertex.
+* Communities come from greedy modularity merging in Spark rounds: in each
+  round all communities look for their best partner at once.
 """
 
 from __future__ import annotations
 
-import heapq
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,7 +30,10 @@ from pyspark.sql import functions as F
 
 from tripflow.session import checkpoint_dir, ship_package
 
-HOURS = list(range(24))
+#: PageRank steps between two checkpoints.
+STEPS_PER_CHECKPOINT = 5
+#: Sources searched together, and edges worked through at a time, in a betweenness task.
+SOURCES, EDGE_SLICE = 128, 16_384
 GRAPH_MEASURES = ["in_degree", "out_degree", "community", "betweenness", "pagerank"]
 
 
@@ -91,338 +93,193 @@ class PageRankDidNotConverge(RuntimeError):
     """Raised when an hour's PageRank does not converge within ``max_iter`` steps."""
 
 
-def pagerank_iterative(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100,
-                       raise_on_failure: bool = True) -> DataFrame:
-    """Unweighted PageRank of every station in each hourly graph, as a Spark loop.
+def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100) -> DataFrame:
+    """Unweighted PageRank of every station in each hourly graph.
 
-    Each step a vertex passes ``alpha`` of its score equally to its
-    out-neighbours (a self-loop is an ordinary out-link); vertices without
-    out-links spread their share evenly over all ``N`` vertices; every vertex
-    also gets ``(1 - alpha) / N``. The start is uniform. An hour stops when
-    the summed absolute change is below ``N * tol``.
+    A vertex passes ``alpha`` of its score equally to its out-neighbours (a
+    self-loop is an ordinary out-link), vertices without out-links spread their
+    share evenly over all ``N`` vertices, and every vertex gets
+    ``(1 - alpha) / N``. Spreading evenly only scales the scores, so the loop
+    leaves it out and the result is scaled to sum to 1 per hour.
 
-    The loop runs on Spark: each step joins the edges with the current scores
-    on ``(hour, src)`` and sums contributions per ``(hour, dst)``. Each step's
-    scores are checkpointed, which cuts the lineage, and an hour is frozen and
-    leaves the loop as soon as it converges. Only one number per active hour
-    (its change) returns to the driver per step. This form scales to graphs
-    of any size; :func:`pagerank` uses it for graphs too large for one task.
+    Each step joins the edges with the scores and sums per target. Every
+    ``STEPS_PER_CHECKPOINT`` steps the scores are checkpointed; the loop ends
+    when the last step changed no hour's scores by ``N * tol`` or more in sum.
+    Only whether that holds returns to the driver.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     e = edges.select("hour", "src", "dst").distinct()
-    verts = hourly_vertices(e)
-    outdeg = e.groupBy("hour", F.col("src").alias("station_name")).agg(F.count(F.lit(1)).alias("_out"))
-    n = verts.groupBy("hour").agg(F.count(F.lit(1)).alias("_N"))
-    vinfo = (verts.join(outdeg, ["hour", "station_name"], "left").join(n, "hour")
-             .select("hour", "station_name", F.coalesce("_out", F.lit(0)).alias("_out"), "_N"))
-    vinfo = vinfo.checkpoint(eager=True)
-    e = (e.join(vinfo.select("hour", F.col("station_name").alias("src"), "_out"), ["hour", "src"])
-         .select("hour", "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")))
-    e = e.checkpoint(eager=True)
-    ranks = vinfo.select("hour", "station_name", "_out", "_N",
-                         (F.lit(1.0) / F.col("_N")).alias("rank")).checkpoint(eager=True)
-    n_by_hour = {r["hour"]: r["_N"] for r in n.collect()}
-    active = set(n_by_hour)
-    done: list[DataFrame] = []
-    for _ in range(max_iter):
-        if not active:
+    vertices = hourly_vertices(e)
+    size = vertices.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
+    links = e.groupBy("hour", "src").agg((F.lit(alpha) / F.count(F.lit(1))).alias("_share"))
+    # A row of weight 0 from each vertex to itself keeps vertices without in-links and brings the last score along.
+    own = vertices.select("hour", F.col("station_name").alias("src"), F.col("station_name").alias("dst"),
+                          F.lit(0.0).alias("_share"), F.lit(1).alias("_own"))
+    e = (e.join(links, ["hour", "src"]).withColumn("_own", F.lit(0)).unionByName(own)
+         .join(size, "hour").checkpoint())
+    scores = e.where("_own = 1").select("hour", F.col("src").alias("station_name"), (1 / F.col("_n")).alias("pagerank"))
+    for _ in range(0, max_iter, STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = (e.join(scores.select("hour", F.col("station_name").alias("src"), "pagerank"), ["hour", "src"])
+                      .groupBy("hour", F.col("dst").alias("station_name"))
+                      .agg((F.sum(F.col("pagerank") * F.col("_share")) + (1 - alpha) / F.max("_n")).alias("pagerank"),
+                           F.sum(F.col("pagerank") * F.col("_own")).alias("_before")))
+        scores = scores.checkpoint()
+        change = scores.groupBy("hour").agg(F.sum(F.abs(F.col("pagerank") - F.col("_before"))).alias("_change"),
+                                            F.count(F.lit(1)).alias("_n"))
+        if change.where(F.col("_change") >= F.col("_n") * tol).isEmpty():
             break
-        act = F.col("hour").isin(sorted(active))
-        cur = ranks.where(act)
-        contrib = (e.where(act).join(cur.select("hour", F.col("station_name").alias("src"), "rank"),
-                                     ["hour", "src"])
-                   .groupBy("hour", F.col("dst").alias("station_name"))
-                   .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        dangling = (cur.where(F.col("_out") == 0).groupBy("hour").agg(F.sum("rank").alias("_d")))
-        new = (cur.join(contrib, ["hour", "station_name"], "left")
-               .join(dangling, "hour", "left")
-               .select("hour", "station_name", "_out", "_N",
-                       (F.lit(alpha) * (F.coalesce("_in", F.lit(0.0))
-                                        + F.coalesce("_d", F.lit(0.0)) / F.col("_N"))
-                        + F.lit(1.0 - alpha) / F.col("_N")).alias("rank"),
-                       F.col("rank").alias("_prev")))
-        new = new.checkpoint(eager=True)
-        err = (new.groupBy("hour").agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("err"))
-               .collect())
-        new = new.drop("_prev")
-        converged = {r["hour"] for r in err if r["err"] < n_by_hour[r["hour"]] * tol}
-        if converged:
-            done.append(new.where(F.col("hour").isin(sorted(converged))).checkpoint(eager=True))
-        active -= converged
-        still = new.where(~F.col("hour").isin(sorted(converged))) if converged else new
-        ranks = still
-    if active:
-        if raise_on_failure:
-            raise PageRankDidNotConverge(f"hours {sorted(active)} did not converge in {max_iter} steps")
-        done.append(ranks.checkpoint(eager=True))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select("hour", "station_name", "rank").withColumnRenamed("rank", "pagerank")
-
-
-def _pagerank_vector(src: np.ndarray, dst: np.ndarray, n: int, alpha: float, tol: float,
-                     max_iter: int) -> tuple[np.ndarray, bool]:
-    """Power iteration on an edge list; returns the scores and whether they converged."""
-    out = np.bincount(src, minlength=n).astype(np.float64)
-    dangling = out == 0
-    w = 1.0 / out[src]
-    x = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        last = x
-        x = alpha * (np.bincount(dst, weights=last[src] * w, minlength=n) + last[dangling].sum() / n) \
-            + (1.0 - alpha) / n
-        if np.abs(x - last).sum() < n * tol:
-            return x, True
-    return x, False
-
-
-def _pagerank_task(alpha: float, tol: float, max_iter: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        hour = int(pdf["hour"].iloc[0])
-        names = np.array(sorted(set(pdf["src"]).union(pdf["dst"])), dtype=object)
-        index = {s: i for i, s in enumerate(names)}
-        src = pdf["src"].map(index).to_numpy(dtype=np.int64)
-        dst = pdf["dst"].map(index).to_numpy(dtype=np.int64)
-        x, ok = _pagerank_vector(src, dst, len(names), alpha, tol, max_iter)
-        return pd.DataFrame({"hour": hour, "station_name": names, "pagerank": x, "converged": ok})
-    return run
-
-
-def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100,
-             raise_on_failure: bool = True, max_vertices_per_task: int = 200_000) -> DataFrame:
-    """Unweighted PageRank of every station in each hourly graph.
-
-    Each step a vertex passes ``alpha`` of its score equally to its
-    out-neighbours (a self-loop is an ordinary out-link); vertices without
-    out-links spread their share evenly over all ``N`` vertices; every vertex
-    also gets ``(1 - alpha) / N``. The start is uniform, and an hour stops
-    when the summed absolute change is below ``N * tol``.
-
-    The largest hourly vertex count is checked first. Graphs up to
-    ``max_vertices_per_task`` vertices (station graphs are far smaller) run
-    as one sparse power iteration per hour on the executors, 24 tasks in
-    parallel; larger graphs run as the distributed Spark loop of
-    :func:`pagerank_iterative`.
-    """
-    e = edges.select("hour", "src", "dst").distinct()
-    largest = hourly_vertices(e).groupBy("hour").count().agg(F.max("count")).first()[0]
-    if largest is None or largest > max_vertices_per_task:
-        return pagerank_iterative(e, alpha, tol, max_iter, raise_on_failure)
-    ship_package(edges.sparkSession)
-    out = e.groupBy("hour").applyInPandas(
-        _pagerank_task(alpha, tol, max_iter),
-        "hour int, station_name string, pagerank double, converged boolean")
-    if raise_on_failure:
-        out = out.withColumn("pagerank", F.when(F.col("converged"), F.col("pagerank")).otherwise(
-            F.raise_error(F.concat(F.lit("PageRank did not converge in hour "), F.col("hour").cast("string")))))
-    return out.select("hour", "station_name", "pagerank")
-
-
-class _EdgeOps:
-    """Sparse products with a 0/1 adjacency given as an edge list (no self-loops).
-
-    ``push(x)[:, v]`` sums ``x[:, u]`` over edges ``u -> v``; ``pull(x)[:, u]``
-    sums ``x[:, v]`` over edges ``u -> v``. Each is one gather and one
-    segmented sum over the edges, so the cost follows the edge count.
-    """
-
-    def __init__(self, src: np.ndarray, dst: np.ndarray):
-        by_dst = np.argsort(dst, kind="stable")
-        self.push_from = src[by_dst]
-        self.push_to, self.push_starts = np.unique(dst[by_dst], return_index=True)
-        by_src = np.argsort(src, kind="stable")
-        self.pull_from = dst[by_src]
-        self.pull_to, self.pull_starts = np.unique(src[by_src], return_index=True)
-
-    @staticmethod
-    def _apply(x: np.ndarray, frm, to, starts) -> np.ndarray:
-        out = np.zeros_like(x)
-        if len(frm):
-            out[:, to] = np.add.reduceat(x[:, frm], starts, axis=1)
-        return out
-
-    def push(self, x: np.ndarray) -> np.ndarray:
-        return self._apply(x, self.push_from, self.push_to, self.push_starts)
-
-    def pull(self, x: np.ndarray) -> np.ndarray:
-        return self._apply(x, self.pull_from, self.pull_to, self.pull_starts)
+    else:
+        raise PageRankDidNotConverge(f"an hour did not converge in {max_iter} steps")
+    total = scores.groupBy("hour").agg(F.sum("pagerank").alias("_total"))
+    return scores.join(total, "hour").select("hour", "station_name", (F.col("pagerank") / F.col("_total")).alias("pagerank"))
 
 
-class _DenseOps:
-    """The same products with a dense 0/1 adjacency matrix (fast for a few thousand vertices)."""
+def _summed_over_edges(x: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Row ``v`` is the sum of ``x[u]`` over the edges ``u -> v``, which are ordered by target.
 
-    def __init__(self, src: np.ndarray, dst: np.ndarray, n: int):
-        self.adj = np.zeros((n, n), dtype=np.float64)
-        self.adj[src, dst] = 1.0
-
-    def push(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.adj
-
-    def pull(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.adj.T
-
-
-DENSE_VERTEX_LIMIT = 4000
-"""Up to this many vertices per hour the adjacency is held densely (128 MB at the limit)."""
+    Memory holds ``EDGE_SLICE`` edges at a time, however many there are.
+    """
+    out = np.zeros_like(x)
+    for at in range(0, len(source), EDGE_SLICE):
+        to = target[at:at + EDGE_SLICE]
+        starts = np.flatnonzero(np.diff(to, prepend=-1))
+        out[to[starts]] += np.add.reduceat(x[source[at:at + EDGE_SLICE]], starts, axis=0)
+    return out
 
 
-def _brandes_batch(ops, n: int, sources: np.ndarray) -> np.ndarray:
-    """Summed Brandes dependencies of all vertices for a batch of sources.
+def _dependencies(src: np.ndarray, dst: np.ndarray, n: int, sources: np.ndarray) -> np.ndarray:
+    """Summed Brandes dependencies of all ``n`` vertices for some sources.
 
     Level-synchronous breadth-first search, vectorised over sources: path
-    counts and dependencies of every source are rows of ``(batch, n)``
-    arrays, and each level is one sparse product over the edge list. Path
-    counts are integers held exactly in doubles.
+    counts and dependencies of every source are columns of ``(n, sources)``
+    arrays. Path counts are integers held exactly in doubles.
     """
-    b = len(sources)
-    rows = np.arange(b)
-    dist = np.full((b, n), -1, dtype=np.int32)
-    sigma = np.zeros((b, n), dtype=np.float64)
-    dist[rows, sources] = 0
-    sigma[rows, sources] = 1.0
-    frontier = sigma.copy()
-    level = 0
+    forward, backward = np.argsort(dst, kind="stable"), np.argsort(src, kind="stable")
+    push, pull = (src[forward], dst[forward]), (dst[backward], src[backward])
+    columns = np.arange(len(sources))
+    level_of = np.full((n, len(sources)), -1, np.int32)
+    paths = np.zeros((n, len(sources)))
+    level_of[sources, columns], paths[sources, columns] = 0, 1
+    frontier, level = paths.copy(), 0
     while True:
-        nxt = ops.push(frontier)
-        new = (nxt > 0) & (dist < 0)
+        reached = _summed_over_edges(frontier, *push)
+        new = (reached > 0) & (level_of < 0)
         if not new.any():
             break
         level += 1
-        dist[new] = level
-        sigma[new] = nxt[new]
-        frontier = np.where(new, sigma, 0.0)
-    delta = np.zeros((b, n), dtype=np.float64)
-    safe = np.where(sigma > 0, sigma, 1.0)
-    for d in range(level, 0, -1):
-        x = np.where(dist == d, (1.0 + delta) / safe, 0.0)
-        delta += np.where(dist == d - 1, sigma * ops.pull(x), 0.0)
-    delta[rows, sources] = 0.0
-    return delta.sum(axis=0)
+        level_of[new] = level
+        frontier = np.where(new, reached, 0.0)
+        paths += frontier
+    dependency = np.zeros_like(paths)
+    for at in range(level, 0, -1):
+        share = np.divide(1 + dependency, paths, out=np.zeros_like(paths), where=level_of == at)
+        dependency += np.where(level_of == at - 1, paths * _summed_over_edges(share, *pull), 0.0)
+    dependency[sources, columns] = 0
+    return dependency.sum(axis=1)
 
 
 def _betweenness_task(pdf: pd.DataFrame) -> pd.DataFrame:
-    hour = int(pdf["hour"].iloc[0])
-    bucket = int(pdf["_bucket"].iloc[0])
-    buckets = int(pdf["_buckets"].iloc[0])
-    names = np.array(sorted(set(pdf["src"]).union(pdf["dst"])), dtype=object)
-    index = {s: i for i, s in enumerate(names)}
-    e = pdf[pdf["src"] != pdf["dst"]][["src", "dst"]].drop_duplicates()
-    n = len(names)
-    src = e["src"].map(index).to_numpy(dtype=np.int64)
-    dst = e["dst"].map(index).to_numpy(dtype=np.int64)
-    ops = _DenseOps(src, dst, n) if n <= DENSE_VERTEX_LIMIT else _EdgeOps(src, dst)
-    sources = np.arange(bucket, n, buckets)
-    total = np.zeros(n)
-    for start in range(0, len(sources), 128):
-        total += _brandes_batch(ops, n, sources[start:start + 128])
+    hour, bucket, buckets = (int(pdf[c].iloc[0]) for c in ("hour", "_bucket", "_buckets"))
+    codes, names = pd.factorize(pd.concat([pdf["src"], pdf["dst"]]), sort=True)
+    src, dst = codes[:len(pdf)], codes[len(pdf):]
+    between = src != dst
+    total = np.zeros(len(names))
+    sources = np.arange(bucket, len(names), buckets)
+    for at in range(0, len(sources), SOURCES):
+        total += _dependencies(src[between], dst[between], len(names), sources[at:at + SOURCES])
     return pd.DataFrame({"hour": hour, "station_name": names, "_part": total})
 
 
-def betweenness(edges: DataFrame, sources_per_task: int = 128) -> DataFrame:
+def betweenness(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Normalised directed shortest-path betweenness per (hour, station).
 
     The sum over ordered pairs ``(s, t)`` of the share of shortest paths
     through the vertex, divided by ``(N - 1)(N - 2)`` when ``N > 2``.
     Self-loops and trip volumes do not matter.
 
-    Sources are split into buckets of about ``sources_per_task`` per hour;
-    the edge list of an hour is replicated to each of its buckets (a bounded
-    factor), each ``(hour, bucket)`` group runs Brandes for its sources over
-    the hour's edge list (at most stations squared, independent of trips),
-    and the partial dependencies are summed by Spark.
+    The sources are dealt over about ``tasks`` groups (three for each core of
+    the cluster unless given), more for hours with more vertices. Each group
+    gets a copy of its hour's edge list (at most stations squared), so the
+    number of copies follows the cluster, not the graph.
     """
+    spark = edges.sparkSession
+    tasks = tasks or 3 * spark.sparkContext.defaultParallelism
     e = edges.select("hour", "src", "dst").distinct()
     verts = hourly_vertices(e)
     n = verts.groupBy("hour").agg(F.count(F.lit(1)).alias("_N"))
-    plan = n.select("hour", "_N", F.greatest(F.lit(1), F.ceil(F.col("_N") / F.lit(sources_per_task)))
-                    .cast("int").alias("_buckets"))
-    rep = (e.join(plan.select("hour", "_buckets"), "hour")
-           .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))))
-    ship_package(edges.sparkSession)
+    share = F.col("_N") / n.agg(F.sum("_N")).scalar()
+    plan = n.select("hour", F.least("_N", F.ceil(share * tasks)).cast("int").alias("_buckets"))
+    rep = e.join(plan, "hour").withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+    ship_package(spark)
     parts = rep.groupBy("hour", "_bucket").applyInPandas(
         _betweenness_task, "hour int, station_name string, _part double")
     sums = parts.groupBy("hour", "station_name").agg(F.sum("_part").alias("_sum"))
-    scale = F.when(F.col("_N") > 2, F.lit(1.0) / ((F.col("_N") - 1) * (F.col("_N") - 2))).otherwise(F.lit(1.0))
-    return (verts.join(sums, ["hour", "station_name"], "left").join(n, "hour")
-            .select("hour", "station_name",
-                    (F.coalesce("_sum", F.lit(0.0)) * scale).alias("betweenness")))
+    pairs = F.when(F.col("_N") > 2, (F.col("_N") - 1) * (F.col("_N") - 2)).otherwise(1)
+    return sums.join(n, "hour").select("hour", "station_name", (F.col("_sum") / pairs).alias("betweenness"))
 
 
-def greedy_modularity(src: list[str], dst: list[str]) -> dict[str, int]:
-    """Greedy modularity communities of one directed graph; id 0 is the largest.
+def _best_partners(links: DataFrame) -> DataFrame:
+    """For each community the linked one whose merge raises modularity most; none if no merge does.
 
-    Starting from singletons, repeatedly merge the pair of communities with
-    the largest modularity gain ``(e_uv + e_vu)/m - (out_u*in_v + out_v*in_u)/m^2``
-    while it is not negative. Gains are compared exactly as integers (scaled
-    by ``m^2``); ties go to the pair of smallest community labels. Ids are
-    ranks by size, ties by the smallest member name.
+    The gain ``(e_uv + e_vu)/m - (out_u*in_v + out_v*in_u)/m^2`` is compared
+    exactly, as an integer scaled by ``m^2``; ties go to the smallest labels.
     """
-    edges = sorted(set(zip(src, dst)))
-    nodes = sorted(set(src) | set(dst))
-    idx = {v: i for i, v in enumerate(nodes)}
-    m = len(edges)
-    if m == 0:
-        return {v: i for i, v in enumerate(nodes)}
-    out = [0] * len(nodes)
-    inn = [0] * len(nodes)
-    w: list[dict[int, int]] = [dict() for _ in nodes]
-    for a, b in edges:
-        i, j = idx[a], idx[b]
-        out[i] += 1
-        inn[j] += 1
-        if i != j:
-            w[i][j] = w[i].get(j, 0) + 1
-            w[j][i] = w[j].get(i, 0) + 1
-
-    def gain(i: int, j: int) -> int:
-        return m * w[i][j] - (out[i] * inn[j] + out[j] * inn[i])
-
-    heap: list[tuple[int, int, int]] = []
-    for i in range(len(nodes)):
-        for j in w[i]:
-            if i < j:
-                heap.append((-gain(i, j), i, j))
-    heapq.heapify(heap)
-    members: dict[int, list[int]] = {i: [i] for i in range(len(nodes))}
-    while heap:
-        ng, i, j = heapq.heappop(heap)
-        if i not in members or j not in members or j not in w[i] or -ng != gain(i, j):
-            continue
-        if -ng < 0:
-            break
-        # Merge j into i.
-        for k, wk in w[j].items():
-            if k == i:
-                continue
-            w[i][k] = w[i].get(k, 0) + wk
-            w[k][i] = w[k].get(i, 0) + wk
-            del w[k][j]
-        del w[i][j]
-        w[j] = {}
-        out[i] += out[j]
-        inn[i] += inn[j]
-        out[j] = inn[j] = 0
-        members[i].extend(members.pop(j))
-        for k in w[i]:
-            a, b = (i, k) if i < k else (k, i)
-            heapq.heappush(heap, (-gain(a, b), a, b))
-    groups = sorted(members.values(), key=lambda g: (-len(g), min(g)))
-    return {nodes[v]: cid for cid, g in enumerate(groups) for v in g}
-
-
-def _communities_task(pdf: pd.DataFrame) -> pd.DataFrame:
-    hour = int(pdf["hour"].iloc[0])
-    labels = greedy_modularity(pdf["src"].tolist(), pdf["dst"].tolist())
-    return pd.DataFrame({"hour": hour, "station_name": list(labels), "community": list(labels.values())})
+    degree = (links.select("hour", F.inline(F.array(
+        F.struct(F.col("src").alias("c"), F.col("n").alias("o"), F.lit(0).cast("bigint").alias("i")),
+        F.struct(F.col("dst").alias("c"), F.lit(0).cast("bigint").alias("o"), F.col("n").alias("i")))))
+        .groupBy("hour", "c").agg(F.sum("o").alias("o"), F.sum("i").alias("i")))
+    pairs = (links.where("src <> dst")
+             .groupBy("hour", "m", F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y"))
+             .agg(F.sum("n").alias("w"))
+             .join(degree.toDF("hour", "x", "ox", "ix"), ["hour", "x"])
+             .join(degree.toDF("hour", "y", "oy", "iy"), ["hour", "y"])
+             .withColumn("loss", F.expr("ox * iy + oy * ix - m * w")).where("loss < 0"))
+    best = (pairs.select("hour", F.explode(F.array("x", "y")).alias("c"), F.struct("loss", "x", "y").alias("pair"))
+            .groupBy("hour", "c").agg(F.min("pair").alias("pair")))
+    return best.select("hour", "c", F.when(F.col("c") == F.col("pair.x"), F.col("pair.y")).otherwise(
+        F.col("pair.x")).alias("partner"))
 
 
 def communities(edges: DataFrame) -> DataFrame:
-    """Community id per (hour, station) by greedy modularity merging."""
+    """Community id per (hour, station) by greedy modularity merging; id 0 is the largest.
+
+    Every vertex starts on its own. In each round, two communities that are
+    each other's best partner merge, and those whose best partner is one of the
+    two join them. The best pair of an hour always merges, so the rounds end: no
+    merge of two communities raises modularity any more. Ids are ranks by size,
+    ties by the smallest member name.
+
+    A round is a few joins and aggregates over the links between communities,
+    for all hours at once; links and labels are checkpointed after it.
+    """
+    checkpoint_dir(edges.sparkSession)
     e = edges.select("hour", "src", "dst").distinct()
-    ship_package(edges.sparkSession)
-    return e.groupBy("hour").applyInPandas(_communities_task, "hour int, station_name string, community int")
+    total = e.groupBy("hour").agg(F.count(F.lit(1)).alias("m"))
+    links = e.join(total, "hour").withColumn("n", F.lit(1).cast("bigint")).checkpoint()
+    labels = hourly_vertices(e).withColumn("c", F.col("station_name")).checkpoint()
+    while True:
+        best = _best_partners(links).checkpoint()
+        if best.isEmpty():
+            break
+        of_partner = best.toDF("hour", "partner", "back")
+        merged = best.join(of_partner, ["hour", "partner"]).where("back = c").select(
+            "hour", "c", F.least("c", "partner").alias("into"))
+        moves = (best.join(merged.toDF("hour", "partner", "into"), ["hour", "partner"])
+                 .select("hour", "c", "into").checkpoint())
+        labels = _moved(labels, moves, "c").checkpoint()
+        links = (_moved(_moved(links, moves, "src"), moves, "dst")
+                 .groupBy("hour", "m", "src", "dst").agg(F.sum("n").alias("n")).checkpoint())
+    ranked = labels.groupBy("hour", "c").agg(F.count(F.lit(1)).alias("_size"), F.min("station_name").alias("_first"))
+    ranked = ranked.select("hour", "c", (F.row_number().over(
+        Window.partitionBy("hour").orderBy(F.desc("_size"), "_first")) - 1).alias("community"))
+    return labels.join(ranked, ["hour", "c"]).select("hour", "station_name", "community")
+
+
+def _moved(table: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    """Replace the community labels in a column by those they merged into."""
+    return (table.join(moves.toDF("hour", column, "_into"), ["hour", column], "left")
+            .withColumn(column, F.coalesce("_into", column)).drop("_into"))
 
 
 def node_features(edges: DataFrame, pagerank_df: DataFrame | None = None) -> DataFrame:

@@ -39,6 +39,7 @@ JOBS = [
     (stations.map_extent, stations.MAP_EXTENT_SQL),
     (stations.net_flow_markers, stations.NET_FLOW_MARKERS_SQL),
     (stations.read_station_map, stations.READ_STATION_MAP_SQL),
+    (stations.station_map_check, stations.STATION_MAP_CHECK_SQL),
     (stations.top_stations, stations.TOP_STATIONS_SQL),
     (stations.top_station_trips, stations.TOP_STATION_TRIPS_SQL),
     (stations.popular_start_stations, stations.POPULAR_START_STATIONS_SQL),

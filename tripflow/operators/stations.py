@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.distance import great_circle
+from tripflow.functions.text import clean_station_name
 from tripflow.functions.text import format_location
 
 
@@ -178,3 +180,21 @@ def destinations_per_station(trips: DataFrame) -> DataFrame:
     pairs = (trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
              .select(F.col("start_station_name").alias("station_name"), "end_station_name").distinct())
     return pairs.groupBy("station_name").agg(F.count(F.lit(1)).alias("destinations"))
+
+
+def compare_with_map(locations: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each station of the trips or of the parsed mapping file, with what the file has for it.
+
+    ``map_rows`` and ``valid_rows`` count its rows in the file; ``distance_m``
+    is the distance from the trips' coordinates to the nearest valid location
+    there, null if either side has none.
+    """
+    own = locations.select("station_name", F.lit(True).alias("_trips"), F.col("latitude").alias("_lat"),
+                           F.col("longitude").alias("_lng"))
+    saved = mapping.select(clean_station_name("station_name").alias("station_name"), "latitude", "longitude", "valid")
+    apart = great_circle(F.col("_lat"), F.col("_lng"), F.col("latitude"), F.col("longitude"))
+    return own.join(saved, "station_name", "full").groupBy("station_name").agg(
+        F.coalesce(F.max("_trips"), F.lit(False)).alias("in_trips"),
+        F.count("valid").alias("map_rows"),
+        F.count_if("valid").alias("valid_rows"),
+        F.min(apart).alias("distance_m"))

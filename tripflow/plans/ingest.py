@@ -8,24 +8,28 @@ from tripflow.operators import ingest as ops
 from tripflow.operators import stations
 from tripflow.plans.common import raw_rides, trips
 from tripflow.plans.reference_sql import TRIPS_SQL, with_trips
+from tripflow.session import scratch_path
+from tripflow.sources.rides import read_trip_csvs
 from tripflow.sources.tables import merge_latest_versions
 
 
-def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trips table: latest valid version of each ride, no date cut."""
-    return ops.ingest_rides(raw_rides(spark, data_dir))
+def ingest_rides(spark: SparkSession, data_dir: str, trips_path: str | None = None,
+                 quarantine_path: str | None = None) -> DataFrame:
+    """Ingest the feed into a stored trips table keyed by ``ride_id``; returns the table as stored.
 
+    It holds the latest valid version of each ride, without a date cut. Rows
+    already stored are merged with the feed by ``published_at``: a later version
+    replaces the stored one, and rerunning on the same input leaves the table
+    unchanged. Records whose ``started_at`` does not parse are written to the
+    quarantine. Both paths default to new folders below the checkpoint folder.
+    """
+    return merge_latest_versions(spark, raw_rides(spark, data_dir), trips_path or scratch_path(spark, "trips"),
+                                 quarantine_path or scratch_path(spark, "quarantined-rides"))
 
-def ingest_rides_to_table(spark: SparkSession, data_dir: str, trips_path: str,
-                          quarantine_path: str) -> DataFrame:
-    """Ingest the feed into a stored trips table keyed by ``ride_id``.
 
-    Rows already stored are merged with the feed by ``published_at``: a later
-    version replaces the stored one, and rerunning on the same input leaves
-    the table unchanged. Records whose ``started_at`` does not parse are
-    written to the quarantine. Returns the trips table as stored.
-    """
-    return merge_latest_versions(spark, raw_rides(spark, data_dir), trips_path, quarantine_path)
+def load_trip_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The clean trips of a folder of CSV files, whose columns may stand in any order."""
+    return ops.ingest_rides(read_trip_csvs(spark, folder, pattern))
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import requests as ops
 from tripflow.plans.common import table
+from tripflow.session import scratch_path
 
 
-def validate_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's model key, validity and first failing check."""
-    return ops.validate_requests(table(spark, data_dir, "demand_requests")).select(
-        "request_id", "model_key", "valid", "reason")
+def validate_demand_requests(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Each request's model key, validity and first failing check.
+
+    Invalid requests are also written whole to ``quarantine_path``, a new
+    folder (below the checkpoint folder by default).
+    """
+    checked = ops.validate_requests(table(spark, data_dir, "demand_requests"))
+    ops.quarantined_requests(checked).write.parquet(quarantine_path or scratch_path(spark, "quarantined-requests"))
+    return checked.select("request_id", "model_key", "valid", "reason")
 
 
 # Model key, validity and the first failing check of each request.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripflow.operators import flows, sampling, stations
 from tripflow.plans.common import table, trips
 from tripflow.plans.reference_sql import with_trips
-from tripflow.sources.station_map import parse_station_map
+from tripflow.session import scratch_path
+from tripflow.sources.station_map import parse_station_map, rejected_station_rows, write_station_map
 
 _FLOW = ["started_at", "ended_at", "start_station_name", "end_station_name"]
 _ENDPOINTS = ["ride_id", "started_at", "start_station_name", "start_lat", "start_lng",
@@ -54,16 +55,15 @@ def station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_station_locations(spark: SparkSession, data_dir: str,
                             output_path: str | None = None) -> DataFrame:
-    """Station locations; with ``output_path``, also write the mapping file.
+    """Station locations, also written as the mapping file.
 
-    The file is CSV with a header: ``station_name, location``.
+    The file is CSV with a header: ``station_name, location``. ``output_path``
+    must be new; it defaults to a folder below the checkpoint folder.
     """
-    locs = station_locations(spark, data_dir)
-    if output_path:
-        from tripflow.sources.station_map import write_station_map
-
-        write_station_map(locs, output_path)
-    return locs
+    output_path = output_path or scratch_path(spark, "station-map")
+    locations = station_locations(spark, data_dir).checkpoint()
+    write_station_map(locations, output_path)
+    return locations
 
 
 def station_at_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +94,21 @@ def net_flow_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.net_flow_markers(panel, stations.station_locations(t), scenarios)
 
 
-def read_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved station mapping file with parsed coordinates and a validity flag."""
-    return parse_station_map(table(spark, data_dir, "station_map"))
+def read_station_map(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """The saved station mapping file with parsed coordinates and a validity flag.
+
+    Rows that do not parse are also written to ``rejected_path``, a new folder
+    (below the checkpoint folder by default).
+    """
+    parsed = parse_station_map(table(spark, data_dir, "station_map"))
+    rejected_station_rows(parsed).write.parquet(rejected_path or scratch_path(spark, "rejected-stations"))
+    return parsed
+
+
+def station_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved mapping file against the trips: missing, unused, unlocated and moved stations."""
+    return stations.compare_with_map(station_locations(spark, data_dir),
+                                     parse_station_map(table(spark, data_dir, "station_map")))
 
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +293,17 @@ SELECT station_name,
 FROM p
 """
 
+# Map rows, valid rows and least distance in metres per station of the trips or the mapping file.
+STATION_MAP_CHECK_SQL = "WITH t AS (" + BUILD_STATION_LOCATIONS_SQL + "), m AS (" + READ_STATION_MAP_SQL + """)
+, c AS (SELECT regexp_replace(trim(station_name, ' '), ' {2,}', ' ', 'g') AS station_name, latitude AS lat,
+               longitude AS lng, valid FROM m)
+SELECT coalesce(t.station_name, c.station_name) AS station_name, bool_or(t.station_name IS NOT NULL) AS in_trips,
+       count(valid) AS map_rows, count(*) FILTER (valid) AS valid_rows,
+       min(2 * 6371000 * asin(sqrt(pow(sin(radians(lat - latitude) / 2), 2) + cos(radians(lat))
+           * cos(radians(latitude)) * pow(sin(radians(lng - longitude) / 2), 2)))) AS distance_m
+FROM t FULL JOIN c ON t.station_name = c.station_name GROUP BY 1
+"""
+
 # Ten busiest start stations, ties by name.
 TOP_STATIONS_SQL = with_trips("""
 SELECT station_name, count, CAST(row_number() OVER (ORDER BY count DESC, station_name) AS INTEGER) AS rank

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RIDE_COLUMNS = [
@@ -52,7 +53,8 @@ def read_trip_csvs(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     columns in another order would silently swap values. Files are therefore
     grouped by header, each group is read with its own string schema, and the
     groups are combined with ``unionByName``. Columns missing from a file are
-    null. Coordinates are cast to double; times stay text for
+    null, and so is empty text. Quoted fields may hold line breaks, so a file is
+    read by one task. Coordinates are cast to double; times stay text for
     :func:`tripflow.operators.ingest.ingest_rides` to parse.
     """
     jvm = spark.sparkContext._jvm
@@ -75,8 +77,9 @@ def read_trip_csvs(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     frames = []
     for cols, group in sorted(by_header.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        frames.append(spark.read.csv(group, header=True, schema=schema, mode="PERMISSIVE"))
+        frames.append(spark.read.csv(group, header=True, schema=schema, multiLine=True, escape='"'))
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    df = df.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
     for c in ("start_lat", "start_lng", "end_lat", "end_lng"):
         if c in df.columns:
             df = df.withColumn(c, df[c].try_cast("double"))

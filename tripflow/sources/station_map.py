@@ -52,7 +52,8 @@ def rejected_station_rows(parsed: DataFrame) -> DataFrame:
 def write_station_map(locations: DataFrame, path: str) -> None:
     """Write ``station_name, location`` as CSV with a header.
 
-    The table is small (one row per station), so it is written as one file.
+    The table is small (one row per station), so it is written as one file. ``path`` must
+    be new.
     """
     (locations.select("station_name", "location")
-     .coalesce(1).write.mode("overwrite").option("header", True).csv(path))
+     .coalesce(1).write.option("header", True).csv(path))

@@ -81,13 +81,13 @@ def demand_model_run(spark: SparkSession, data_dir: str, model_dir: str | None =
     best = models.best_by(board, "mape").select("model").first()
     best_name = best["model"] if best else None
     model_dir = model_dir or f"{checkpoint_dir(spark).rstrip('/')}/demand-models-{uuid.uuid4().hex}"
-    plain_model.write().overwrite().save(f"{model_dir}/xgboost")
-    lagged_model.write().overwrite().save(f"{model_dir}/xgboost_lagged")
-    board.write.mode("overwrite").parquet(f"{model_dir}/leaderboard")
+    plain_model.write().save(f"{model_dir}/xgboost")
+    lagged_model.write().save(f"{model_dir}/xgboost_lagged")
+    board.write.parquet(f"{model_dir}/leaderboard")
     model_tables.write_metrics(board, f"{model_dir}/metrics")
-    data.select(*CALENDAR, "count", "split").write.mode("overwrite").parquet(f"{model_dir}/series")
+    data.select(*CALENDAR, "count", "split").write.parquet(f"{model_dir}/series")
     spark.createDataFrame([(json.dumps({"best": MODEL_KEYS.get(best_name)}),)], "meta string") \
-        .write.mode("overwrite").text(f"{model_dir}/best")
+        .write.text(f"{model_dir}/best")
     return {"predictions": preds, "leaderboard": board, "best": best_name, "model_dir": model_dir,
             "xgboost": plain_model, "xgboost_lagged": lagged_model, "series": data}
 

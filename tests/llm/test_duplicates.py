@@ -9,6 +9,7 @@ import pytest
 
 from tripflow.llm import near_dedup
 from tripflow.llm.components import connected_components
+from tripflow.llm.hashing import shingle_set
 from tripflow.llm.line_dedup import deduplicate_lines
 from tripflow.llm.near_dedup import joint_estimate, near_duplicates, sketch
 
@@ -71,6 +72,19 @@ def test_groups_match_brute_force(spark, monkeypatch, cell):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_similar_documents_behind_unrelated_ones(spark):
+    """Every band of the first long text starts with a short text that has just the words deciding that band."""
+    words = [f"w{i}" for i in range(100)]
+    alone = {w: sketch(shingle_set(w, 1)) for w in words}
+    first, second = words[:90], words[10:]
+    whole = sketch(shingle_set(" ".join(first), 1))
+    bands = [slice(at, at + near_dedup.ROWS) for at in range(0, near_dedup.REGISTERS, near_dedup.ROWS)]
+    short = [[w for w in first if (alone[w][band] == whole[band]).any()] for band in bands]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*short, first, second])], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, 1, 80).collect()}
+    assert got[len(short)] == got[len(short) + 1] == len(short)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -3,9 +3,11 @@
 1. Each text becomes the set of its word shingles, a digest of that set, and a
    SetSketch: exponentially distributed minima, truncated to exponentially
    spaced levels. One document stands for all that have the same set.
-2. Registers are hashed in bands. Documents that share a band are linked to the
-   smallest of them if the joint likelihood of both sketches doesn't rule out
-   similar sets. This gives groups that hold every pair above the threshold.
+2. Registers are hashed in bands. Documents that share a band are compared with
+   some of them, the leaders, and linked if the joint likelihood of both sketches
+   doesn't rule out similar sets. Documents that are close to no leader choose
+   new leaders among themselves, until none is left. This gives groups that hold
+   every pair above the threshold that shares a band.
 3. Within each group, links are confirmed on the full sets. Groups of any size
    are worked off in cells of bounded size.
 """
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
@@ -33,6 +35,11 @@ REGISTERS = BANDS * ROWS
 RATIO, RATE, TOP = 1.1, 8, 254
 #: Pairs whose estimated similarity is below are unrelated; 80 percent is ten standard deviations away.
 UNRELATED = 0.45
+#: From this estimate on, a document needs no further leader: whatever is 80 percent like it is at
+#: most 20 percent further from the leader, which leaves six standard deviations above UNRELATED.
+CLOSE = 0.8
+#: Each round has so many times the leaders of the one before, so that crowded bands take few rounds.
+MORE_LEADERS = 8
 #: Documents of a group compared in one task.
 CELL = 2048
 #: Shingles sketched at a time.
@@ -151,6 +158,33 @@ def _confirm(shingle_words: int, similarity: int):
     return confirm
 
 
+def _related(banded: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar documents with a common band.
+
+    ``banded`` has a row per ``doc_id`` and ``band``, ``sketches`` the registers
+    and sizes. The first leader of a band is its smallest document.
+    """
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
+    estimate = F.pandas_udf(_estimate, "double")
+    links, leaders = None, 1
+    while True:
+        slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(leaders)) if leaders > 1 else F.lit(0)
+        led = (banded.groupBy("band", slot.alias("slot")).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+               .groupBy("band").agg(F.collect_list("least").alias("leaders"), F.min("least").alias("least"), F.max("most").alias("most"))
+               .where("least != most").select("band", "leaders"))
+        met = (banded.join(led, "band").select("band", "doc_id", F.explode("leaders").alias("leader"))
+               .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
+        found = (met.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+                 .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= UNRELATED).checkpoint())
+        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
+        alike = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.coalesce("alike", F.lit(0.0)))
+        banded = (met.join(found, ["a", "b"], "left").groupBy("band", "doc_id").agg(F.max(alike).alias("alike"))
+                  .where(F.col("alike") < CLOSE).select("doc_id", "band").checkpoint())
+        if banded.isEmpty():
+            return links
+        leaders *= MORE_LEADERS
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The component of similar documents that each row of ``docs`` (``doc_id``, ``text``) belongs to.
 
@@ -168,13 +202,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     first = real.groupBy(same).agg(F.min("doc_id").alias("first"))
     banded = (real.select("doc_id", *same, "bands").join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *same], "left_semi")
               .select("doc_id", F.explode("bands").alias("band")))
-    pairs = (banded.select("doc_id", F.min("doc_id").over(Window.partitionBy("band")).alias("least"))
-             .where("doc_id != least").distinct())
-    side = lambda name: real.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
-    estimate = F.pandas_udf(_estimate, "double")
-    related = (pairs.join(side("doc_id"), "doc_id").join(side("least"), "least")
-               .where(estimate("doc_id_r", "least_r", "doc_id_n", "least_n") >= UNRELATED).select("doc_id", "least"))
-    groups = connected_components(related)
+    groups = connected_components(_related(banded, real))
     groups = groups.union(groups.select("component", "component").distinct())
 
     # A group of more than one cell meets in pairs of parts: each part goes to one cell per part.

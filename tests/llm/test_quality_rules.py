@@ -44,6 +44,19 @@ def test_counts_and_verdicts(spark):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_rare_and_missing_languages(spark):
+    """Two texts among thousands are German, one of them without saying so; both are usual German."""
+    rng = random.Random(6)
+    fillers = [a + b + "mm" for a in "bdfgklmnprst" for b in "aeiou"]
+    text = lambda common: " ".join(rng.choice(common if rng.random() < 0.4 else fillers) for _ in range(200))
+    english, german = ["the", "of", "and", "to", "in"], ["der", "die", "und", "den", "von"]
+    rows = [(i, text(english), "en") for i in range(2500)] + [(2500, text(german), "de"), (2501, text(german), None), (2502, text(english), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(range(2503))
+    nowhere = docs.where("doc_id < 50").withColumn("lang", F.lit(None).cast("string"))
+    assert judge_documents(nowhere).where("kept").count() == 50
+
+
 def test_distance(spark):
     row = spark.range(1).select(
         distance(F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))).alias("apart"),

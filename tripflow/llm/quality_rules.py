@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import scratch_path
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 SPACES = "[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
@@ -30,9 +32,6 @@ MOST_CLASS_DISTANCE = 0.28
 #: The same for common words: a fixed part plus one that falls with the square root of the
 #: number of words, as sampling noise does; shorter texts than the last number are exempt.
 MOST_WORD_DISTANCE, WORD_NOISE, WORDS_TO_JUDGE = 0.22, 0.6, 100
-#: Languages with at least this share of all documents have a reference of their own,
-#: which bounds the references to 1,001 rows; the others share that of the whole corpus.
-LEAST_SHARE = 0.001
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,12 +104,12 @@ def distance(left: Column, right: Column) -> Column:
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """Histograms of all text by language, and of the whole corpus where ``language`` is null."""
+    """Histograms of all text by language; ``language`` is null for documents without one."""
     summed = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(k))) for k in range(n)])
-    totals = [F.count(F.lit(1)).alias("docs"), F.sum("word_chars").alias("chars"), F.sum("n_words").alias("words"),
+    totals = [F.sum("word_chars").alias("chars"), F.sum("n_words").alias("words"),
               summed("class_counts", 4).alias("classes"), summed("word_counts", len(COMMON_WORDS)).alias("common")]
     return (measured.groupBy(F.col("lang").alias("language")).agg(*totals)
-            .select("language", "docs", histogram(F.col("classes"), F.col("chars")).alias("usual_classes"),
+            .select("language", histogram(F.col("classes"), F.col("chars")).alias("usual_classes"),
                     histogram(F.col("common"), F.col("words")).alias("usual_words")))
 
 
@@ -118,22 +117,25 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts, base rules and the verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     A null or empty text has no words and fails the base rules. Rows without a
-    language, or with a rare one, are compared with the whole corpus. An empty
-    table gives an empty result.
+    language are compared with the language whose usual text is nearest, or with
+    each other if no row has a language. An empty table gives an empty result.
     """
-    measured = measures(docs).checkpoint()
-    everything = references(measured.withColumn("lang", F.lit(None).cast("string")))
-    total = measured.agg(F.count(F.lit(1))).scalar()
-    usual = references(measured).where(F.col("language").isNotNull() & (F.col("docs") >= LEAST_SHARE * total))
-    corpus = everything.select(F.struct("usual_classes", "usual_words")).scalar()
-    compared = (measured.join(F.broadcast(usual), F.col("lang") == F.col("language"), "left")
-                .withColumn("usual", F.when(F.col("language").isNotNull(), F.struct("usual_classes", "usual_words"))
-                            .otherwise(corpus)))
-    class_distance = distance(histogram(F.col("class_counts"), F.col("word_chars")), F.col("usual.usual_classes"))
-    word_distance = distance(histogram(F.col("word_counts"), F.col("n_words")), F.col("usual.usual_words"))
+    measured = measures(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # Read back from files, the references have a known size, by which Spark chooses the joins.
+    path = scratch_path(docs.sparkSession, "usual-text")
+    references(measured).write.parquet(path)
+    usual = docs.sparkSession.read.parquet(path)
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    distances = [distance(histogram(F.col("class_counts"), F.col("word_chars")), F.col("usual_classes")).alias("class_distance"),
+                 distance(histogram(F.col("word_counts"), F.col("n_words")), F.col("usual_words")).alias("word_distance")]
+    labelled = measured.join(usual, F.col("lang") == F.col("language")).select(*counts, *distances)
+    nearest = F.min(F.struct(F.col("language").isNull().alias("unnamed"), (F.col("class_distance") + F.col("word_distance")).alias("both"),
+                             "class_distance", "word_distance"))
+    others = (measured.where("lang IS NULL").crossJoin(usual).select("row", "language", *counts, *distances)
+              .groupBy("row", *counts).agg(nearest.alias("nearest"))
+              .select(*counts, "nearest.class_distance", "nearest.word_distance"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     usual_text = (F.col("class_distance") <= MOST_CLASS_DISTANCE) & (
         (F.col("n_words") < WORDS_TO_JUDGE) | (F.col("word_distance") <= MOST_WORD_DISTANCE + WORD_NOISE / F.sqrt("n_words")))
-    return (compared.withColumns({"class_distance": class_distance, "word_distance": word_distance, "base_failed": failed})
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & usual_text).alias("kept"), "class_distance", "word_distance"))
+    return (labelled.union(others).withColumn("base_failed", failed)
+            .select(*counts, "base_failed", (~F.col("base_failed") & usual_text).alias("kept"), "class_distance", "word_distance"))

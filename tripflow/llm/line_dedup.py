@@ -2,7 +2,9 @@
 
 Lines are normalised (white space, letter case), digested, and grouped over all
 documents. The occurrence in the smallest document, furthest up, stays; every
-other one is cut out, and its place in the original text is reported.
+other one is cut out, and its place in the original text is reported. A line of
+few words is taken together with the lines below it, so that a repeated passage
+of short lines is found, but not a word that two texts happen to share.
 """
 
 from __future__ import annotations
@@ -14,16 +16,40 @@ from pyspark.sql import functions as F
 from tripflow.llm.ordering import id_key
 from tripflow.session import ship_package
 
-#: Shorter lines repeat by chance and always stay.
-LEAST_WORDS = 5
+#: Shorter lines repeat by chance: they only go as part of a repeated passage with so many words.
+LEAST_WORDS = 3
+#: White space within a line.
+BLANKS = " \t\v\f\r"
 
 
-def _normalised(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, "[ \t-\r]+", " ")))
+def _normalised_lines(text: Column) -> Column:
+    """The lines that have words, each with its position and number of words."""
+    lines = F.split(F.lower(F.trim(F.regexp_replace(text, f"[{BLANKS}]+", " "))), " ?\n ?")
+    counted = F.transform(lines, lambda line, i: F.struct(
+        line.alias("words"), i.alias("at"), (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("n")))
+    return F.filter(counted, lambda line: line["words"] != "")
+
+
+def _passages(lines: Column, least_words: int) -> Column:
+    """From each line, the shortest passage with enough words: first and last position, and two digests."""
+    passage = lambda words, last, n: F.struct(words.alias("words"), last.alias("last"), n.alias("n"))
+    longer = lambda p, line: F.when(p["n"] >= least_words, p).otherwise(
+        passage(F.concat(p["words"], F.lit("\n"), line["words"]), line["at"], p["n"] + line["n"]))
+
+    def start(line: Column, k: Column) -> Column:
+        alone = passage(line["words"], line["at"], line["n"])
+        whole = F.when(line["n"] >= least_words, alone).otherwise(
+            F.aggregate(F.slice(lines, k + 2, least_words - 1), alone, longer))
+        return F.struct(line["at"].alias("first"), whole.alias("p"))
+
+    enough = F.filter(F.transform(lines, start), lambda s: s["p"]["n"] >= least_words)
+    return F.transform(enough, lambda s: F.struct(
+        s["first"].alias("_line"), s["p"]["last"].alias("_end"),
+        F.xxhash64(s["p"]["words"]).alias("_a"), F.xxhash64(F.lit(1), s["p"]["words"]).alias("_b")))
 
 
 def _cut_lines(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
-    """Each text without the lines at the given positions, and the character spans of those lines."""
+    """Each text without the lines at the given positions, and the character spans of those lines. Blank lines stay."""
     rows = []
     for text, positions in zip(texts, removed):
         if positions is None or text is None:
@@ -31,7 +57,7 @@ def _cut_lines(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
             continue
         drop, kept, spans, at = set(positions), [], [], 0
         for i, line in enumerate(text.split("\n")):
-            if i in drop:
+            if i in drop and line.strip(BLANKS):
                 spans.append({"start": at, "end": at + len(line)})
             else:
                 kept.append(line)
@@ -44,21 +70,20 @@ def deduplicate_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """Replace ``text`` by the text without repeated lines and add ``removed``.
 
     ``removed`` lists the ``start`` and ``end`` (characters in the original
-    text) of each line cut out. All other columns, and all rows, stay. A null
+    text) of each line cut out. Lines of fewer than ``least_words`` words go only
+    with a repeated passage that starts with a short line. All other columns, and all rows, stay. A null
     text stays null. Rows without an id rank first; rows that repeat both id
     and text count as one document, so neither loses its lines to the other.
     """
     ship_package(docs.sparkSession)
     key = [id_key().alias("_id"), F.xxhash64("text").alias("_text")]
-    normalised = docs.select(*key, F.posexplode(F.split("text", "\n")).alias("_line", "_raw")).select(
-        "_id", "_text", "_line", _normalised(F.col("_raw")).alias("_words"))
-    lines = (normalised.where(F.length("_words") - F.length(F.translate("_words", " ", "")) >= least_words - 1)
-             .select("_id", "_text", "_line", F.xxhash64("_words").alias("_a"), F.xxhash64(F.lit(1), "_words").alias("_b")))
+    lines = (docs.select(*key, _normalised_lines(F.col("text")).alias("_lines"))
+             .select("_id", "_text", F.inline(_passages(F.col("_lines"), least_words))))
     place = F.struct("_id", "_text", "_line")
     repeated = (lines.groupBy("_a", "_b").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
                 .where("_first != _last").select("_a", "_b", "_first"))
     removed = (lines.join(repeated, ["_a", "_b"]).where(place != F.col("_first"))
-               .groupBy("_id", "_text").agg(F.collect_set("_line").alias("_lines")))
+               .groupBy("_id", "_text").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("_line", "_end")))).alias("_lines")))
     cut = F.pandas_udf(_cut_lines, "text string, removed array<struct<start:bigint,end:bigint>>")
     others = [c for c in docs.columns if c not in ("text", "removed")]
     return (docs.withColumns({"_id": id_key(), "_text": F.xxhash64("text")}).join(removed, ["_id", "_text"], "left")

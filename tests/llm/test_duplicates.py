@@ -85,6 +85,14 @@ def test_similar_documents_behind_unrelated_ones(spark):
     assert got[len(short)] == got[len(short) + 1] == len(short)
 
 
+def test_lower_similarity(spark):
+    """Pairs of texts that share 60 of 120 words."""
+    text = lambda pair, words: " ".join(f"p{pair}w{i}" for i in words)
+    rows = [(2 * p + k, text(p, range(30 * k, 30 * k + 90))) for p in range(40) for k in range(2)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

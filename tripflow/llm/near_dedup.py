@@ -27,16 +27,16 @@ from tripflow.session import ship_package
 
 #: Words in a shingle, and the similarity (percent) from which documents are linked.
 SHINGLE_WORDS, SIMILARITY = 5, 80
-#: A pair at 80 percent shares one of 40 bands of 6 registers with probability 1 - 5e-6.
-BANDS, ROWS = 40, 6
-REGISTERS = BANDS * ROWS
+#: Registers of a sketch, most registers in a band, and the chance that a pair at the threshold shares no band.
+REGISTERS, ROWS, MISSED = 240, 6, 6e-6
 #: Ratio of neighbouring register levels, rate of the exponential values, and the highest level.
 #: A register fits a byte for sets of one to a million shingles.
 RATIO, RATE, TOP = 1.1, 8, 254
-#: Pairs whose estimated similarity is below are unrelated; 80 percent is ten standard deviations away.
-UNRELATED = 0.45
+#: Pairs whose estimated similarity is so far below the threshold are unrelated; that is ten standard deviations at 80 percent.
+UNRELATED = 0.35
 #: From this estimate on, a document needs no further leader: whatever is 80 percent like it is at
-#: most 20 percent further from the leader, which leaves six standard deviations above UNRELATED.
+#: most 20 percent further from the leader, which leaves 15 percent until it counts as unrelated. The
+#: same holds for other thresholds.
 CLOSE = 0.8
 #: Each round has so many times the leaders of the one before, so that crowded bands take few rounds.
 MORE_LEADERS = 8
@@ -50,6 +50,11 @@ FACTORS = _rng.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) +
 SHIFTS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 
 
+def band_rows(similarity: int) -> int:
+    """Registers in a band: as many as still let pairs at ``similarity`` percent meet."""
+    return next((r for r in range(ROWS, 1, -1) if (1 - (similarity / 100) ** r) ** (REGISTERS // r) < MISSED), 1)
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """Registers of a non-empty set of 64-bit hashes. The sketch of a union is the maximum of both."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -108,7 +113,7 @@ def linked(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
     return root
 
 
-def _sketches(shingle_words: int):
+def _sketches(shingle_words: int, rows_per_band: int):
     @F.pandas_udf("n_shingles bigint, digest bigint, digest2 bigint, bands array<bigint>, registers binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -119,8 +124,8 @@ def _sketches(shingle_words: int):
                     rows.append((0, 0, 0, None, None))
                     continue
                 registers = sketch(shingles)
-                key = np.arange(BANDS, dtype=np.uint64)
-                for column in registers.reshape(BANDS, ROWS).T:
+                key = np.arange(REGISTERS // rows_per_band, dtype=np.uint64)
+                for column in registers.reshape(-1, rows_per_band).T:
                     key = mixed(key + column)
                 digests = np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).view(np.int64)
                 rows.append((len(shingles), *digests.tolist(), key.view(np.int64), registers.tobytes()))
@@ -158,11 +163,12 @@ def _confirm(shingle_words: int, similarity: int):
     return confirm
 
 
-def _related(banded: DataFrame, sketches: DataFrame) -> DataFrame:
+def _related(banded: DataFrame, sketches: DataFrame, least_alike: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar documents with a common band.
 
     ``banded`` has a row per ``doc_id`` and ``band``, ``sketches`` the registers
-    and sizes. The first leader of a band is its smallest document.
+    and sizes; pairs estimated below ``least_alike`` are not linked. The first
+    leader of a band is its smallest document.
     """
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
     estimate = F.pandas_udf(_estimate, "double")
@@ -175,7 +181,7 @@ def _related(banded: DataFrame, sketches: DataFrame) -> DataFrame:
         met = (banded.join(led, "band").select("band", "doc_id", F.explode("leaders").alias("leader"))
                .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
         found = (met.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-                 .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= UNRELATED).checkpoint())
+                 .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= least_alike).checkpoint())
         links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
         alike = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.coalesce("alike", F.lit(0.0)))
         banded = (met.join(found, ["a", "b"], "left").groupBy("band", "doc_id").agg(F.max(alike).alias("alike"))
@@ -189,20 +195,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     """The component of similar documents that each row of ``docs`` (``doc_id``, ``text``) belongs to.
 
     Documents are linked if their shingle sets have at least ``similarity``
-    percent of their union in common. Returns ``doc_id``, ``n_shingles``,
+    percent (5 to 100) of their union in common. Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest id reachable) and ``kept`` (whether that is the
     row's own id). Texts without words are linked with nothing. Rows without an
     id are left alone: no component, kept. Rows that repeat an id count as one
     document and share its component.
     """
+    if not 5 <= similarity <= 100:
+        raise ValueError(f"similarity must be 5 to 100 percent, not {similarity}")
     ship_package(docs.sparkSession)
-    described = (docs.select("doc_id", _sketches(shingle_words)("text").alias("d")).select("doc_id", "d.*").checkpoint())
+    described = (docs.select("doc_id", _sketches(shingle_words, band_rows(similarity))("text").alias("d")).select("doc_id", "d.*").checkpoint())
     real = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "digest", "digest2"]
     first = real.groupBy(same).agg(F.min("doc_id").alias("first"))
     banded = (real.select("doc_id", *same, "bands").join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *same], "left_semi")
               .select("doc_id", F.explode("bands").alias("band")))
-    groups = connected_components(_related(banded, real))
+    groups = connected_components(_related(banded, real, round(similarity / 100 - UNRELATED, 2)))
     groups = groups.union(groups.select("component", "component").distinct())
 
     # A group of more than one cell meets in pairs of parts: each part goes to one cell per part.

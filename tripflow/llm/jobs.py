@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, fingerprints, language, line_dedup, near_dedup, packing, quality_model, quality_rules, samples, token_files
+from tripflow.llm import (bpe, fingerprints, frequent_lines, language, line_dedup, near_dedup, packing, quality_model, quality_rules,
+                          samples, token_files, whitening)
 from tripflow.session import scratch_path
 
 
@@ -75,3 +76,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that an earlier document or line already has."""
     return line_dedup.deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped from every document because three documents or more share them, and a digest of what stays."""
+    return (frequent_lines.drop_frequent_lines(read(spark, data_dir, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of all embeddings, scaled to unit variance; ``deviation`` is null if it needs over 64 bits."""
+    return (whitening.whiten(read(spark, data_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("bigint")))

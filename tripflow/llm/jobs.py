@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (bpe, fingerprints, frequent_lines, language, line_dedup, near_dedup, packing, quality_model, quality_rules,
+from tripflow.llm import (alignment, bpe, fingerprints, frequent_lines, language, line_dedup, near_dedup, packing, quality_model, quality_rules,
                           samples, token_files, whitening)
 from tripflow.session import scratch_path
 
@@ -88,3 +88,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 strongest components of all embeddings, scaled to unit variance; ``deviation`` is null if it needs over 64 bits."""
     return (whitening.whiten(read(spark, data_dir, "embeddings"))
             .withColumn("deviation", F.col("deviation").try_cast("bigint")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How byte-level and SentencePiece tokens cover every document, and how usual their pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))

@@ -10,7 +10,6 @@ import pytest
 from tripflow.llm import near_dedup
 from tripflow.llm.components import connected_components
 from tripflow.llm.hashing import shingle_set
-from tripflow.llm.line_dedup import deduplicate_lines
 from tripflow.llm.near_dedup import joint_estimate, near_duplicates, sketch
 
 
@@ -95,27 +94,3 @@ def test_lower_similarity(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
-def test_repeated_lines(spark):
-    line, other = "one two three four five", "six seven eight nine ten"
-    rows = [(2, f"{line}\nshort line\n{other}", "x"), (1, f" One  two three four FIVE\r\nshort line\n{line}", "y"),
-            (3, f"{other}\n\n{line}", None), (4, None, "z"), (5, "", "z"), (6, "short line", "z"), (6, "short line", "z")]
-    got = {(r.doc_id, r.removed_by): r for r in deduplicate_lines(
-        spark.createDataFrame(rows, "doc_id long, text string, removed_by string")).collect()}
-    assert got[1, "y"].text == " One  two three four FIVE\r\nshort line"
-    assert got[2, "x"].text == f"short line\n{other}"
-    assert got[3, None].text == ""
-    assert [(s.start, s.end) for s in got[3, None].removed] == [(0, len(other)), (len(other) + 2, len(other) + 2 + len(line))]
-    assert got[4, "z"].text is None and got[5, "z"].text == "" and got[6, "z"].text == "short line"
-
-
-def test_repeated_short_lines(spark):
-    """Three words are enough for a line; shorter ones go with a repeated passage, and stay alone."""
-    menu = "Home\nNews\n\nContact us\nHelp"
-    rows = [(1, f"{menu}\nthe first text has this line\nAll rights reserved."),
-            (2, f"Help\nthe second text has another line\n{menu}\nall  rights reserved."), (3, "News\nHelp")]
-    got = {r.doc_id: r for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
-    assert got[2].text == "Help\nthe second text has another line\n"
-    assert [rows[1][1][s.start:s.end] for s in got[2].removed] == ["Home", "News", "Contact us", "Help", "all  rights reserved."]

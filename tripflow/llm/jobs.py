@@ -73,9 +73,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, data_dir, "documents"), shingle_words=2, similarity=80)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier document or line already has."""
-    return line_dedup.deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document or line already has."""
+    return line_dedup.deduplicate_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,90 +1,103 @@
-"""Removal of lines that repeat across or within documents.
-
-Lines are normalised (white space, letter case), digested, and grouped over all
-documents. The occurrence in the smallest document, furthest up, stays; every
-other one is cut out, and its place in the original text is reported. A line of
-few words is taken together with the lines below it, so that a repeated passage
-of short lines is found, but not a word that two texts happen to share.
+"""Removal of passages that repeat across or within documents.
+
+Lines are cut into clauses, because a repeated passage seldom starts and ends with
+a line. Each clause is normalised (white space, letter case) and digested, and the
+digests are grouped over all documents. The occurrence in the smallest document,
+furthest up, stays. Neighbouring clauses that occurred before form a run, and a run
+with enough words is cut out; its place in the original text is reported. A short
+phrase that texts share by chance therefore stays.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.ordering import id_key
 from tripflow.session import ship_package
 
-#: Shorter lines repeat by chance: they only go as part of a repeated passage with so many words.
-LEAST_WORDS = 3
-#: White space within a line.
-BLANKS = " \t\v\f\r"
+#: Repeated runs of fewer words stay.
+LEAST_WORDS = 25
+#: A clause ends after punctuation that white space follows, and with its line.
+CLAUSE_END = re.compile(r"(?<=[.!?,;:])[^\S\n]+|\n")
 
 
-def _normalised_lines(text: Column) -> Column:
-    """The lines that have words, each with its position and number of words."""
-    lines = F.split(F.lower(F.trim(F.regexp_replace(text, f"[{BLANKS}]+", " "))), " ?\n ?")
-    counted = F.transform(lines, lambda line, i: F.struct(
-        line.alias("words"), i.alias("at"), (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("n")))
-    return F.filter(counted, lambda line: line["words"] != "")
+def clauses(text: str) -> list[tuple[int, int, list[str]]]:
+    """Start, end and lower-case words of every clause that has words."""
+    found, at = [], 0
+    for end in [*(match.end() for match in CLAUSE_END.finditer(text)), len(text)]:
+        words = text[at:end].lower().split()
+        if words:
+            found.append((at, end, words))
+        at = end
+    return found
 
 
-def _passages(lines: Column, least_words: int) -> Column:
-    """From each line, the shortest passage with enough words: first and last position, and two digests."""
-    passage = lambda words, last, n: F.struct(words.alias("words"), last.alias("last"), n.alias("n"))
-    longer = lambda p, line: F.when(p["n"] >= least_words, p).otherwise(
-        passage(F.concat(p["words"], F.lit("\n"), line["words"]), line["at"], p["n"] + line["n"]))
+def digests(text: str) -> np.ndarray:
+    """Two 64-bit numbers for each clause."""
+    return np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")) for _, _, words in clauses(text)),
+                         np.int64).reshape(-1, 2)
 
-    def start(line: Column, k: Column) -> Column:
-        alone = passage(line["words"], line["at"], line["n"])
-        whole = F.when(line["n"] >= least_words, alone).otherwise(
-            F.aggregate(F.slice(lines, k + 2, least_words - 1), alone, longer))
-        return F.struct(line["at"].alias("first"), whole.alias("p"))
 
-    enough = F.filter(F.transform(lines, start), lambda s: s["p"]["n"] >= least_words)
-    return F.transform(enough, lambda s: F.struct(
-        s["first"].alias("_line"), s["p"]["last"].alias("_end"),
-        F.xxhash64(s["p"]["words"]).alias("_a"), F.xxhash64(F.lit(1), s["p"]["words"]).alias("_b")))
+def repeated_spans(text: str, repeated: set[int], least_words: int) -> list[tuple[int, int]]:
+    """Start and end of each run of clauses at ``repeated`` positions that has enough words.
 
-
-def _cut_lines(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
-    """Each text without the lines at the given positions, and the character spans of those lines. Blank lines stay."""
-    rows = []
-    for text, positions in zip(texts, removed):
-        if positions is None or text is None:
-            rows.append((text, []))
+    A run that starts within a line leaves that line its end.
+    """
+    spans, start, end, words = [], 0, 0, 0
+    for k, (first, last, own) in enumerate([*clauses(text), (len(text), len(text), [])]):
+        if k in repeated:
+            start, end, words = (start if words else first), last, words + len(own)
             continue
-        drop, kept, spans, at = set(positions), [], [], 0
-        for i, line in enumerate(text.split("\n")):
-            if i in drop and line.strip(BLANKS):
-                spans.append({"start": at, "end": at + len(line)})
-            else:
-                kept.append(line)
-            at += len(line) + 1
-        rows.append(("\n".join(kept), spans))
-    return pd.DataFrame(rows, columns=["text", "removed"])
-
-
-def deduplicate_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Replace ``text`` by the text without repeated lines and add ``removed``.
-
-    ``removed`` lists the ``start`` and ``end`` (characters in the original
-    text) of each line cut out. Lines of fewer than ``least_words`` words go only
-    with a repeated passage that starts with a short line. All other columns, and all rows, stay. A null
-    text stays null. Rows without an id rank first; rows that repeat both id
-    and text count as one document, so neither loses its lines to the other.
+        if words >= least_words:
+            within = start > 0 and text[start - 1] != "\n"
+            spans.append((start, end - 1 if within and text[end - 1] == "\n" else end))
+        words = 0
+    return spans
+
+
+def deduplicate_passages(docs: DataFrame, least_words: int = LEAST_WORDS, spans: str | None = "removed") -> DataFrame:
+    """Replace ``text`` by the text without repeated passages of at least ``least_words`` words.
+
+    The column named by ``spans`` lists the ``start`` and ``end`` (characters in
+    the original text) of each cut; it takes the place of an input column of that
+    name, and None leaves it out. All other columns, and all rows, stay. A null
+    text stays null. Rows without an id rank first; rows that repeat both id and
+    text count as one document, so neither loses its passages to the other.
     """
     ship_package(docs.sparkSession)
-    key = [id_key().alias("_id"), F.xxhash64("text").alias("_text")]
-    lines = (docs.select(*key, _normalised_lines(F.col("text")).alias("_lines"))
-             .select("_id", "_text", F.inline(_passages(F.col("_lines"), least_words))))
-    place = F.struct("_id", "_text", "_line")
-    repeated = (lines.groupBy("_a", "_b").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-                .where("_first != _last").select("_a", "_b", "_first"))
-    removed = (lines.join(repeated, ["_a", "_b"]).where(place != F.col("_first"))
-               .groupBy("_id", "_text").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("_line", "_end")))).alias("_lines")))
-    cut = F.pandas_udf(_cut_lines, "text string, removed array<struct<start:bigint,end:bigint>>")
-    others = [c for c in docs.columns if c not in ("text", "removed")]
-    return (docs.withColumns({"_id": id_key(), "_text": F.xxhash64("text")}).join(removed, ["_id", "_text"], "left")
-            .select(*others, cut("text", "_lines").alias("_cut")).select(*others, "_cut.text", "_cut.removed"))
+
+    @F.pandas_udf("a array<bigint>, b array<bigint>")
+    def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = [digests(text or "") for text in texts]
+            yield pd.DataFrame({"a": [d[:, 0] for d in found], "b": [d[:, 1] for d in found]})
+
+    @F.pandas_udf("text string, spans array<struct<start:bigint,end:bigint>>")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, positions in zip(texts, repeated):
+            found = [] if positions is None or text is None else repeated_spans(text, set(positions), least_words)
+            ends = [0, *(end for _, end in found)]
+            kept = "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in found), None])) if found else text
+            rows.append((kept, [{"start": start, "end": end} for start, end in found]))
+        return pd.DataFrame(rows, columns=["text", "spans"])
+
+    key = [id_key().alias("id"), F.xxhash64("text").alias("version")]
+    units = (docs.select(*key, digested("text").alias("d")).select("id", "version", F.arrays_zip("d.a", "d.b").alias("d")).checkpoint()
+             .select("id", "version", F.posexplode("d").alias("at", "d")).select("id", "version", "at", "d.a", "d.b"))
+    place = F.struct("id", "version", "at")
+    seen = (units.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+            .where("first != last").select("a", "b", "first"))
+    repeated = (units.join(seen, ["a", "b"]).where(place != F.col("first"))
+                .groupBy("id", "version").agg(F.collect_set("at").alias("repeated")))
+    done = (docs.select(*key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(repeated, ["id", "version"], "left")
+            .select("row", cut("row.text", "repeated").alias("cut")))
+    kept = [F.col("cut.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != spans]
+    return done.select(*kept, *([F.col("cut.spans").alias(spans)] if spans else []))

@@ -38,9 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
-def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that an earlier document or line already has; ``n_chars`` follows the text."""
-    cut = line_dedup.deduplicate_lines(docs)
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages that an earlier document or line already has; ``n_chars`` follows the text."""
+    cut = line_dedup.deduplicate_passages(docs, spans=None)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
@@ -55,7 +55,7 @@ STAGES = [
     ("quality", keep_good_quality),
     ("language", keep_known_languages),
     ("near duplicates", keep_one_of_each_group),
-    ("repeated lines", cut_repeated_lines),
+    ("repeated passages", cut_repeated_passages),
     ("packing", pack_sequences),
 ]
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tokenizing import id_encoder
+from tripflow.llm.tokenizing import BATCH, id_encoder
 from tripflow.session import ship_package
 
 WINDOW = 4096
@@ -33,8 +33,6 @@ WINDOW = 4096
 STEPS, DEPTH = 32, 4
 #: Ids packed together.
 BLOCK_IDS = 4_000_000
-#: Texts encoded at a time.
-BATCH = 500
 
 COLUMNS = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 

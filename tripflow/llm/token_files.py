@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.ordering import NO_ID, id_key, slice_bounds, slice_of
-from tripflow.llm.tokenizing import id_encoder
+from tripflow.llm.tokenizing import BATCH, id_encoder
 from tripflow.session import ship_package
 
 MAGIC = b"TOKF"
@@ -135,7 +135,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         encoder = id_encoder(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         for texts in batches:
-            yield pd.Series([ids + end for ids in encoder.encode([t or "" for t in texts])], dtype=object)
+            # A slice at a time: the library's own results take far more room than the ids.
+            yield pd.Series([ids + end for at in range(0, len(texts), BATCH)
+                             for ids in encoder.encode([t or "" for t in texts.iloc[at:at + BATCH]])], dtype=object)
 
     width = 2 if _vocabulary_size(definition.value) <= 1 << 16 else 4
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).distinct()

@@ -11,6 +11,8 @@ import os
 
 import numpy as np
 
+#: Texts to encode at a time, which bounds what the library holds at once.
+BATCH = 500
 #: Distinct pieces a worker remembers; beyond that it starts afresh.
 REMEMBERED_PIECES = 1_000_000
 #: ASCII punctuation without the apostrophe, which may belong to a contraction.

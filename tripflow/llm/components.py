@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
              .where("node != other").distinct())
     state = None
     while True:
+        # A node with very many links is combined before the shuffle, and Spark splits its join.
         both = edges.union(edges.select("other", "node"))
-        least = F.least("node", F.min("other").over(Window.partitionBy("node")))
-        large = (both.withColumn("least", least).where("other > node").select(F.col("other").alias("node"), "least")
+        least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        large = (both.join(least, "node").where("other > node").select(F.col("other").alias("node"), "least")
                  .where("node != least").distinct())
-        smallest = F.min("least").over(Window.partitionBy("node"))
-        small = large.withColumn("smallest", smallest)
+        small = large.join(large.groupBy("node").agg(F.min("least").alias("smallest")), "node")
         edges = (small.select(F.inline(F.array(F.struct(F.col("node"), F.col("smallest").alias("other")),
                                                F.struct(F.col("least").alias("node"), F.col("smallest").alias("other")))))
                  .where("node != other").distinct().checkpoint())

@@ -8,8 +8,8 @@
    doesn't rule out similar sets. Documents that are close to no leader choose
    new leaders among themselves, until none is left. This gives groups that hold
    every pair above the threshold that shares a band.
-3. Within each group, links are confirmed on the full sets. Groups of any size
-   are worked off in cells of bounded size.
+3. Within each group, links are confirmed on the full sets, in cells of bounded
+   size. What the cells of a large group leave apart meets once more.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
@@ -40,8 +40,10 @@ UNRELATED = 0.35
 CLOSE = 0.8
 #: Each round has so many times the leaders of the one before, so that crowded bands take few rounds.
 MORE_LEADERS = 8
-#: Documents of a group compared in one task.
-CELL = 2048
+#: Documents of a group compared in one task, and shingles they may have in all, unless one has more.
+CELL, CELL_SHINGLES = 2048, 1 << 21
+#: Members of a group of several cells that go to each, about, so that copies of one text connect in one pass.
+HUBS = 32
 #: Shingles sketched at a time.
 SLAB = 4096
 
@@ -164,33 +166,74 @@ def _confirm(shingle_words: int, similarity: int):
 
 
 def _related(banded: DataFrame, sketches: DataFrame, least_alike: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar documents with a common band.
+    """Groups (``node``, ``component``) that hold all similar documents with a common band.
 
     ``banded`` has a row per ``doc_id`` and ``band``, ``sketches`` the registers
     and sizes; pairs estimated below ``least_alike`` are not linked. The first
-    leader of a band is its smallest document.
+    leader of a band is its smallest document. After each round, bands whose
+    documents are all in one group are done, and documents of the same group are
+    not compared again, so the pairs of a large group grow with its size.
     """
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
     estimate = F.pandas_udf(_estimate, "double")
-    links, leaders = None, 1
+    groups, leaders = banded.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0), 1
+    banded = banded.withColumn("component", F.col("doc_id"))
     while True:
         slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(leaders)) if leaders > 1 else F.lit(0)
-        led = (banded.groupBy("band", slot.alias("slot")).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-               .groupBy("band").agg(F.collect_list("least").alias("leaders"), F.min("least").alias("least"), F.max("most").alias("most"))
-               .where("least != most").select("band", "leaders"))
-        met = (banded.join(led, "band").select("band", "doc_id", F.explode("leaders").alias("leader"))
-               .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
+        led = (banded.groupBy("band", slot.alias("slot"))
+               .agg(F.min(F.struct("doc_id", "component")).alias("leader"), F.min("component").alias("least"), F.max("component").alias("most"))
+               .groupBy("band").agg(F.collect_list("leader").alias("leaders"), F.min("least").alias("least"), F.max("most").alias("most"))
+               .where("least != most").select("band", "leaders").checkpoint())
+        if led.isEmpty():
+            return groups
+        crowded = banded.join(led, "band").checkpoint()
+        met = (crowded.select("band", "doc_id", "component", F.explode("leaders").alias("leader"))
+               .where("component != leader.component OR doc_id = leader.doc_id")
+               .withColumns({"a": F.greatest("doc_id", "leader.doc_id"), "b": F.least("doc_id", "leader.doc_id")}))
         found = (met.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
                  .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= least_alike).checkpoint())
-        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
-        alike = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.coalesce("alike", F.lit(0.0)))
-        banded = (met.join(found, ["a", "b"], "left").groupBy("band", "doc_id").agg(F.max(alike).alias("alike"))
-                  .where(F.col("alike") < CLOSE).select("doc_id", "band").checkpoint())
-        if banded.isEmpty():
-            return links
+        if not found.isEmpty():
+            groups = connected_components(found.select("a", "b").union(groups))
+        close = met.join(found.where(F.col("alike") >= CLOSE), ["a", "b"], "left_semi")
+        settled = met.where("a = b").select("doc_id", "band").union(close.select("doc_id", "band"))
+        banded = (crowded.select("doc_id", "band").join(settled, ["doc_id", "band"], "left_anti")
+                  .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")).checkpoint())
         leaders *= MORE_LEADERS
 
 
+def _parts(condition: Column | None = None) -> Column:
+    """Number of cells that the members of a cluster fill, or those that meet ``condition``."""
+    condition = F.lit(True) if condition is None else condition
+    return F.ceil(F.greatest(F.count_if(condition) / CELL, F.sum(F.when(condition, F.col("n_shingles"))) / CELL_SHINGLES)).cast("int")
+
+
+def _first_cells(members: DataFrame) -> DataFrame:
+    """Deal the members (``doc_id``, ``cluster``, ``n_shingles``) of each cluster to parts, and some, the hubs, to every part."""
+    sizes = members.groupBy("cluster").agg(_parts().alias("parts"), F.count(F.lit(1)).alias("members"))
+    hub = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("members")) < HUBS
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    return (members.join(sizes, "cluster")
+            .select("doc_id", "cluster", F.explode(F.when(hub, every).otherwise(F.array(own))).alias("low"), F.lit(0).alias("high")))
+
+
+def _later_cells(members: DataFrame) -> DataFrame:
+    """Let all members of a cluster meet whose ``component`` differs.
+
+    Those outside the largest component go to one row of cells each, and every
+    member to one column, so a cluster with few of them is shipped about once.
+    """
+    largest = (members.groupBy("cluster", "component").count().groupBy("cluster")
+               .agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1")
+               .select("cluster", F.col("top.component").alias("largest")))
+    apart = members.join(largest, "cluster").withColumn("other", F.col("component") != F.col("largest"))
+    dealt = apart.join(apart.groupBy("cluster").agg(_parts(F.col("other")).alias("rows"), _parts().alias("columns")), "cluster")
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    return (dealt.select("doc_id", "cluster", every("rows").alias("low"), place("columns").alias("high"))
+            .union(dealt.where("other").select("doc_id", "cluster", place("rows").alias("low"), every("columns").alias("high"))).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The component of similar documents that each row of ``docs`` (``doc_id``, ``text``) belongs to.
 
@@ -210,21 +253,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     first = real.groupBy(same).agg(F.min("doc_id").alias("first"))
     banded = (real.select("doc_id", *same, "bands").join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *same], "left_semi")
               .select("doc_id", F.explode("bands").alias("band")))
-    groups = connected_components(_related(banded, real, round(similarity / 100 - UNRELATED, 2)))
+    groups = _related(banded, real, round(similarity / 100 - UNRELATED, 2))
     groups = groups.union(groups.select("component", "component").distinct())
 
-    # A group of more than one cell meets in pairs of parts: each part goes to one cell per part.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    cells = (groups.join(sizes, "component").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"),
-                     F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    confirmed = (docs.select("doc_id", "text").join(cells, "doc_id")
-                 .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
-                 .mapInPandas(_confirm(shingle_words, similarity), "a bigint, b bigint"))
+    def confirmed(cells: DataFrame) -> DataFrame:
+        return (docs.select("doc_id", "text").join(cells, "doc_id")
+                .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
+                .mapInPandas(_confirm(shingle_words, similarity), "a bigint, b bigint"))
+
     copies = real.join(first, same).select("doc_id", "first").where("doc_id != first").distinct()
-    components = connected_components(confirmed.union(copies))
+    members = (groups.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+               .join(real.select("doc_id", "n_shingles").distinct(), "doc_id").checkpoint())
+    components = connected_components(confirmed(_first_cells(members)).union(copies))
+
+    # Only groups of more than one part can miss links now.
+    split = members.groupBy("cluster").agg(_parts().alias("parts")).where("parts > 1").select("cluster")
+    later = _later_cells(members.join(split, "cluster", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
+    if not later.isEmpty():
+        components = connected_components(confirmed(later).union(components))
     return (described.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -86,4 +87,4 @@ def test_links_of_random_ends():
         a, b = (sorted({*rng.sample(range(1, length + 1), rng.randrange(length)), length}) for _ in range(2))
         starts = lambda ends: [0, *ends]
         want = [(i, j) for i, e in enumerate(a) for j, f in enumerate(b) if starts(a)[i] < f and starts(b)[j] < e]
-        assert list(zip(*linked_tokens(a, b))) == want
+        assert list(zip(*map(np.ndarray.tolist, linked_tokens(np.array(a), np.array(b))))) == want

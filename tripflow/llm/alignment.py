@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,11 +31,14 @@ BATCH, HELD_PAIRS, TABLE_PAIRS = 500, 1 << 21, 1 << 22
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs binary, times binary"
 
 
-def linked_tokens(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """Positions of all overlapping tokens, given where tokens end; both lists end with the same number."""
+def linked_runs(ends_a: list[int], ends_b: list[int]) -> list[int]:
+    """All overlapping tokens, given where tokens end; both lists end with the same number.
+
+    Returns triples in one flat list: the first positions of a run of linked
+    tokens on both sides, and its length.
+    """
     i, j, count = 0, 0, len(ends_a)
-    left: list[int] = []
-    right: list[int] = []
+    runs: list[int] = []
     while i < count:
         start, block = i, 1
         while i < count and ends_a[i:i + block] == ends_b[j:j + block]:
@@ -43,12 +47,12 @@ def linked_tokens(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list
             block //= 2
             if ends_a[i:i + block] == ends_b[j:j + block]:
                 i, j = i + block, j + block
-        i, j = min(i, count), min(j, len(ends_b))
-        left += range(start, i)
-        right += range(start + j - i, j)
+        if i > count:
+            i, j = count, len(ends_b)
+        if i > start:
+            runs += start, start + j - i, i - start
         while i < count:
-            left.append(i)
-            right.append(j)
+            runs += i, j, 1
             a, b = ends_a[i], ends_b[j]
             if a <= b:
                 i += 1
@@ -56,7 +60,14 @@ def linked_tokens(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list
                 j += 1
             if a == b:
                 break
-    return left, right
+    return runs
+
+
+def linked_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of each pair of overlapping tokens."""
+    first_a, first_b, length = np.array(linked_runs(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 3).T
+    left = np.arange(length.sum()) + np.repeat(first_a - length.cumsum() + length, length)
+    return left, left + np.repeat(first_b - first_a, length)
 
 
 class Aligner:
@@ -82,23 +93,30 @@ class Aligner:
         self.texts, self.width = [n + mark for mark in ",|;" for n in numbers], len(numbers)
         self.pair_type = np.min_scalar_type(len(sizes_a) * len(self.bytes_b))
 
-    def pieces(self, texts: list[str]) -> list[list[int]]:
-        """B's ids of each text."""
-        split = [t.split(" ") if self.by_word else [""] for t in texts]
-        words = list({w for one in split for w in one})
-        known = dict(zip(words, self.b.encode(words)))
-        return [self.b.encode(text) if "" in one else [i for w in one for i in known[w]] for text, one in zip(texts, split)]
+    def pieces(self, texts: list[str]) -> list[np.ndarray | None]:
+        """B's ids of each text, or None if they stand for other bytes than a space and the text.
 
-    def align(self, text: str, ids_b: list[int]) -> tuple:
+        Equal words are encoded once.
+        """
+        split = [t.split(" ") if self.by_word else [""] for t in texts]
+        parts = list({w for one in split for w in one if w} | {t for t, one in zip(texts, split) if "" in one})
+        encoded = self.b.encode(parts)
+        ids = np.array(list(chain.from_iterable(encoded)), np.uint32).tobytes()
+        ends = (4 * np.array([0, *map(len, encoded)])).cumsum().tolist()
+        known = {part: ids[start:end] for part, start, end in zip(parts, ends, ends[1:])}
+        changed = {part for part, found in zip(parts, encoded)
+                   if b"".join(map(self.bytes_b.__getitem__, found)) != f" {part}".encode("utf-8", "replace")}
+        joined = [[text] if "" in one else one for text, one in zip(texts, split)]
+        return [np.frombuffer(b"".join(map(known.__getitem__, one)), np.uint32).astype(np.int64) if changed.isdisjoint(one) else None
+                for one in joined]
+
+    def align(self, text: str, b: np.ndarray | None) -> tuple:
         """Counts, digest of the groups, and the distinct id pairs with how often each is linked."""
-        data = f" {text}".encode("utf-8", "replace")
-        if not text or b"".join(map(self.bytes_b.__getitem__, ids_b)) != data:
+        if not text or b is None:
             return 0, 0, 0, 0, "", b"", b""
-        a, b = self.a.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64), np.array(ids_b)
+        a = self.a.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
         ends_a, ends_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
-        if ends_a[-1] != len(data):
-            return 0, 0, 0, 0, "", b"", b""
-        left, right = map(np.array, linked_tokens(ends_a.tolist(), ends_b.tolist()))
+        left, right = linked_tokens(ends_a, ends_b)
         closes = ends_a[left] == ends_b[right]
         # Each group's A ids come before its B ids; the last of either has another mark.
         last_a, last_b = np.zeros(len(a), int), np.zeros(len(b), int)

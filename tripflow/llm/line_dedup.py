@@ -27,6 +27,8 @@ LEAST_WORDS = 25
 #: A clause ends after punctuation that white space follows, and with its line.
 CLAUSE_END = re.compile(r"(?<=[.!?,;:])[^\S\n]+|\n")
 
+DIGEST = np.dtype([("a", "<i8"), ("b", "<i4"), ("rest", "<i4")])
+
 
 def clauses(text: str) -> list[tuple[int, int, list[str]]]:
     """Start, end and lower-case words of every clause that has words."""
@@ -40,9 +42,8 @@ def clauses(text: str) -> list[tuple[int, int, list[str]]]:
 
 
 def digests(text: str) -> np.ndarray:
-    """Two 64-bit numbers for each clause."""
-    return np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")) for _, _, words in clauses(text)),
-                         np.int64).reshape(-1, 2)
+    """A digest of 96 bits for each clause, as two numbers."""
+    return np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")) for _, _, words in clauses(text)), DIGEST)
 
 
 def repeated_spans(text: str, repeated: set[int], least_words: int) -> list[tuple[int, int]]:
@@ -73,11 +74,11 @@ def deduplicate_passages(docs: DataFrame, least_words: int = LEAST_WORDS, spans:
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("a array<bigint>, b array<bigint>")
+    @F.pandas_udf("a array<bigint>, b array<int>")
     def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = [digests(text or "") for text in texts]
-            yield pd.DataFrame({"a": [d[:, 0] for d in found], "b": [d[:, 1] for d in found]})
+            yield pd.DataFrame({"a": [d["a"] for d in found], "b": [d["b"] for d in found]})
 
     @F.pandas_udf("text string, spans array<struct<start:bigint,end:bigint>>")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -89,12 +90,11 @@ def deduplicate_passages(docs: DataFrame, least_words: int = LEAST_WORDS, spans:
             rows.append((kept, [{"start": start, "end": end} for start, end in found]))
         return pd.DataFrame(rows, columns=["text", "spans"])
 
-    key = [id_key().alias("id"), F.xxhash64("text").alias("version")]
+    key = [id_key().alias("id"), F.hash("text").alias("version")]
     units = (docs.select(*key, digested("text").alias("d")).select("id", "version", F.arrays_zip("d.a", "d.b").alias("d")).checkpoint()
              .select("id", "version", F.posexplode("d").alias("at", "d")).select("id", "version", "at", "d.a", "d.b"))
     place = F.struct("id", "version", "at")
-    seen = (units.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-            .where("first != last").select("a", "b", "first"))
+    seen = units.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b", "first")
     repeated = (units.join(seen, ["a", "b"]).where(place != F.col("first"))
                 .groupBy("id", "version").agg(F.collect_set("at").alias("repeated")))
     done = (docs.select(*key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(repeated, ["id", "version"], "left")

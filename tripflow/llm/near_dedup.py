@@ -39,7 +39,7 @@ UNRELATED = 0.35
 #: same holds for other thresholds.
 CLOSE = 0.8
 #: Each round has so many times the leaders of the one before, so that crowded bands take few rounds.
-MORE_LEADERS = 8
+MORE_LEADERS = 64
 #: Documents of a group compared in one task, and shingles they may have in all, unless one has more.
 CELL, CELL_SHINGLES = 2048, 1 << 21
 #: Members of a group of several cells that go to each, about, so that copies of one text connect in one pass.
@@ -186,8 +186,8 @@ def _related(banded: DataFrame, sketches: DataFrame, least_alike: float) -> Data
                .where("least != most").select("band", "leaders").checkpoint())
         if led.isEmpty():
             return groups
-        crowded = banded.join(led, "band").checkpoint()
-        met = (crowded.select("band", "doc_id", "component", F.explode("leaders").alias("leader"))
+        crowded = banded.join(led, "band", "left_semi").checkpoint()
+        met = (crowded.join(led, "band").select("band", "doc_id", "component", F.explode("leaders").alias("leader"))
                .where("component != leader.component OR doc_id = leader.doc_id")
                .withColumns({"a": F.greatest("doc_id", "leader.doc_id"), "b": F.least("doc_id", "leader.doc_id")}))
         found = (met.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")

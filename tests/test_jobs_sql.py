@@ -32,6 +32,8 @@ JOBS = [
     (stations.station_net_flow, stations.STATION_NET_FLOW_SQL),
     (stations.station_daily_net_flow, stations.STATION_DAILY_NET_FLOW_SQL),
     (stations.station_rebalancing_gap, stations.STATION_REBALANCING_GAP_SQL),
+    (stations.station_stock_need, stations.STATION_STOCK_NEED_SQL),
+    (stations.stationless_trip_ends, stations.STATIONLESS_TRIP_ENDS_SQL),
     (stations.station_endpoints, stations.STATION_ENDPOINTS_SQL),
     (stations.build_station_locations, stations.BUILD_STATION_LOCATIONS_SQL),
     (stations.station_at_location, stations.STATION_AT_LOCATION_SQL),

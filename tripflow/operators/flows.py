@@ -10,7 +10,11 @@ map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from calendar import monthrange
+from collections import Counter
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.colour import marker_colour, marker_radius
@@ -117,6 +121,49 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
             .withColumn("net_bikes", F.col("arrivals") - F.col("departures")))
 
 
+def station_stock_need(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks each station needs at midnight to get through each date with an event.
+
+    The balance starts at 0, takes a bike off at each departure and adds one at
+    each arrival; events at one instant count together. ``bikes_needed`` is how
+    far it falls below 0, ``docks_needed`` how far it rises above. Lowest and
+    highest balance of a stretch add up with those of the next, so instants are
+    reduced to minutes first, and a date to at most 1,440 of these: a busy
+    station's day never has to fit in one task.
+    """
+    side = lambda name, at, change: F.struct(F.col(name).alias("station_name"), F.col(at).alias("at"), F.lit(change).alias("change"))
+    ends = F.array(side("start_station_name", "started_at", -1), side("end_station_name", "ended_at", 1))
+    instants = (trips.select(F.inline(ends)).where("station_name IS NOT NULL AND at IS NOT NULL")
+                .groupBy("station_name", F.to_date("at").alias("date"), (F.hour("at") * 60 + F.minute("at")).alias("minute"), "at")
+                .agg(F.sum("change").alias("change")))
+    balance = F.sum("change").over(Window.partitionBy("station_name", "date", "minute").orderBy("at"))
+    minutes = (instants.withColumn("balance", balance).groupBy("station_name", "date", "minute")
+               .agg(F.min("balance").alias("lowest"), F.max("balance").alias("highest"), F.sum("change").alias("change")))
+    so_far = Window.partitionBy("station_name", "date").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (minutes.withColumn("before", F.sum("change").over(so_far) - F.col("change"))
+            .groupBy("station_name", "date")
+            .agg(F.greatest(F.lit(0), -F.min(F.col("before") + F.col("lowest"))).cast("bigint").alias("bikes_needed"),
+                 F.greatest(F.lit(0), F.max(F.col("before") + F.col("highest"))).cast("bigint").alias("docks_needed"),
+                 F.sum("change").cast("bigint").alias("net_bikes")))
+
+
+def allocation_plan(predicted: DataFrame, year: int, month: int) -> DataFrame:
+    """Bikes each station needs at the start of a weekday, from predicted flows per station, weekday and hour.
+
+    ``predicted`` holds ``incoming_bikes`` and ``outgoing_bikes`` of a whole month, so
+    their difference is divided by the month's number of such weekdays.
+    ``bikes_needed`` is how far its running sum over the hours falls below 0.
+    """
+    days = Counter(date(year, month, day + 1).weekday() for day in range(monthrange(year, month)[1]))
+    dates = F.get(F.array(*[F.lit(days[weekday]) for weekday in range(7)]), F.col("weekday"))
+    so_far = Window.partitionBy("station_name", "weekday").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (predicted.withColumn("net", (F.col("incoming_bikes") - F.col("outgoing_bikes")) / dates)
+            .withColumn("balance", F.sum("net").over(so_far))
+            .groupBy("station_name", "weekday")
+            .agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"), F.count(F.lit(1)).alias("hours"),
+                 F.sum("net").alias("net_bikes"), F.greatest(F.lit(0.0), -F.min("balance")).alias("bikes_needed")))
+
+
 def attach_locations(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` of each station; null when unknown.
 

@@ -148,6 +148,32 @@ def seasonal_forecast(split_series: DataFrame, value: str = "count", periods: Se
     return data.groupBy("_series").applyInPandas(lambda pdf: run(pdf.drop(columns=["_series"])), out_schema)
 
 
+def rolling_forecast(split_series: DataFrame, periods: Sequence[int] = (7, 84)) -> DataFrame:
+    """Forecast each test month of a monthly series from earlier months only.
+
+    ``split_series`` has ``year``, ``month``, ``weekday``, ``count`` and ``split``.
+    Every test month gets a copy of all rows before it, and Spark fits the
+    months in parallel; copies are bounded by the calendar, not by the trips.
+    Returns the test rows with ``train_rows`` (earlier rows), ``last_count`` (the
+    same weekday in the latest earlier month that has it) and ``prediction``,
+    which is null if there are too few earlier rows.
+    """
+    number = F.col("year") * 12 + F.col("month")
+    series = split_series.select("year", "month", "weekday", "count", "split", number.alias("own")).checkpoint()
+    months = sorted(r.own for r in series.where("split = 'test'").select("own").distinct().collect())
+    later = F.filter(F.array(*map(F.lit, months)).cast("array<int>"), lambda m: m >= F.col("own"))
+    copies = (series.withColumn("tested", F.col("split") == "test").withColumn("origin", F.explode(later))
+              .withColumn("split", F.when(F.col("own") < F.col("origin"), "train").otherwise("test")))
+    forecasts = (seasonal_forecast(copies, "count", periods, by=["origin"]).where("split = 'test'")
+                 .select("year", "month", "weekday", F.when(~F.isnan("prediction"), F.col("prediction")).alias("prediction")))
+    earlier = copies.where("split = 'train'")
+    sizes = earlier.groupBy("origin").agg(F.count(F.lit(1)).alias("train_rows"))
+    last = earlier.groupBy("origin", "weekday").agg(F.max_by("count", "own").alias("last_count"))
+    return (copies.where("tested AND own = origin").join(sizes, "origin", "left").join(last, ["origin", "weekday"], "left")
+            .join(forecasts, ["year", "month", "weekday"], "left")
+            .select("year", "month", "weekday", "count", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), "last_count", "prediction"))
+
+
 def seasonal_value_at(model: dict, positions: np.ndarray) -> np.ndarray:
     """Predictions of a fitted seasonal model at series positions (0 = first training point)."""
     n = model["n"]

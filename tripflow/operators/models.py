@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -125,6 +125,25 @@ def tune_boosted(train: DataFrame, features: Sequence[str], label: str = "label"
     return fitted.bestModel, scores
 
 
+def self_contained(model: PipelineModel, years: Sequence[int], features: Sequence[str]) -> PipelineModel:
+    """The model with its preparation as a first stage, so that it scores rows of the feature table as they are.
+
+    That stage adds the boolean columns of the years seen in training and fills
+    gaps in ``features``; the assembler keeps the order of the features. All of
+    it is saved and loaded with the model.
+    """
+    gap = lambda c: MISSING_COORDINATE if c in ("latitudes", "longitudes") else MISSING_MEASURE
+    filled = [c for c in features if c in ("latitudes", "longitudes") or "lag" in c or c.startswith(tuple(GRAPH_MEASURES))]
+    columns = [f"coalesce(CAST({c} AS DOUBLE), {gap(c)}D) AS {c}" for c in filled] + [f"year <=> {y} AS year_{y}" for y in years]
+    prepare = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(filled)}), {', '.join(columns)} FROM __THIS__")
+    return PipelineModel([prepare, *model.stages])
+
+
+def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """Add the prediction of a self-contained model as column ``name``."""
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Score rows; adds ``prediction`` and drops the assembled vector."""
     return model.transform(df).drop("features")

@@ -152,6 +152,12 @@ def tbats_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.seasonal_forecast(split.select(*CALENDAR, "count", "split"), "count", (7, 84))
 
 
+def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test month of the peak-demand series, forecast from earlier months only, to see how the forecaster would have done."""
+    checkpoint_dir(spark)
+    return forecast.rolling_forecast(series.ordered_split(peak_demand(spark, data_dir)))
+
+
 def demand_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned boosted-tree forecasts with and without eight row lags."""
     data = _split_with_folds(spark, data_dir)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators import flows, sampling, stations
+from tripflow.operators import flows, nearest, sampling, stations
 from tripflow.plans.common import table, trips
 from tripflow.plans.reference_sql import with_trips
-from tripflow.session import scratch_path
+from tripflow.session import checkpoint_dir, scratch_path
 from tripflow.sources.station_map import parse_station_map, rejected_station_rows, write_station_map
 
 _FLOW = ["started_at", "ended_at", "start_station_name", "end_station_name"]
@@ -43,6 +43,18 @@ def station_rebalancing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_name", "date", "net_bikes", F.sum("net_bikes").over(so_far).alias("balance"))
 
 
+def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needed at midnight to get through each day without running empty or full."""
+    return flows.station_stock_need(trips(spark, data_dir, _FLOW))
+
+
+def stationless_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station to every trip start or end recorded without one, so that these rides can count in station flows."""
+    checkpoint_dir(spark)
+    known = trips(spark, data_dir, _ENDPOINTS).checkpoint()
+    return nearest.stationless_trip_ends(stations.station_endpoints(known), stations.station_locations(known).checkpoint())
+
+
 def station_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's start and end as two endpoint rows."""
     return stations.station_endpoints(trips(spark, data_dir, _ENDPOINTS))
@@ -220,6 +232,31 @@ SELECT station_name, date, net_bikes, CAST(sum(net_bikes) OVER (PARTITION BY sta
 FROM ({STATION_DAILY_NET_FLOW_SQL})
 """
 
+# Lowest and highest running balance of each station's day; events at one instant count together.
+STATION_STOCK_NEED_SQL = with_trips("""
+, events AS (SELECT start_station_name AS station_name, started_at AS moment, -1 AS change FROM trips
+             UNION ALL SELECT end_station_name, ended_at, 1 FROM trips)
+, balances AS (SELECT station_name, CAST(moment AS DATE) AS date, change,
+                      sum(change) OVER (PARTITION BY station_name, CAST(moment AS DATE) ORDER BY moment) AS balance
+               FROM events WHERE station_name IS NOT NULL AND moment IS NOT NULL)
+SELECT station_name, date, CAST(greatest(0, -min(balance)) AS BIGINT) AS bikes_needed,
+       CAST(greatest(0, max(balance)) AS BIGINT) AS docks_needed, CAST(sum(change) AS BIGINT) AS net_bikes
+FROM balances GROUP BY ALL
+""")
+
+# Every endpoint without a station against every located station.
+STATIONLESS_TRIP_ENDS_SQL = with_trips(_LOCATIONS_CTE + """
+, loose AS (SELECT ride_id, 0 AS role, start_lat AS lat, start_lng AS lng FROM trips WHERE start_station_name IS NULL
+           UNION ALL SELECT ride_id, 1, end_lat, end_lng FROM trips WHERE end_station_name IS NULL)
+, distances AS (
+  SELECT lat, lng, station_name, 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(latitude - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lng) / 2), 2)))) AS distance_m
+  FROM (SELECT DISTINCT lat, lng FROM loose WHERE lat IS NOT NULL AND lng IS NOT NULL)
+  LEFT JOIN (SELECT * FROM loc WHERE latitude IS NOT NULL AND longitude IS NOT NULL) ON true)
+, nearest AS (SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY lat, lng ORDER BY distance_m, station_name) = 1)
+SELECT ride_id, role, station_name, distance_m FROM loose JOIN nearest USING (lat, lng)
+""")
+
 # Start and end endpoint rows of each trip.
 STATION_ENDPOINTS_SQL = with_trips("""
 SELECT ride_id, 0 AS role, start_station_name AS station_name, start_lat AS lat, start_lng AS lng, started_at FROM trips

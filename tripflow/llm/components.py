@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("other", "node"))
         least = F.least("node", F.min("other").over(Window.partitionBy("node")))
         large = (both.withColumn("least", least).where("other > node").select(F.col("other").alias("node"), "least")
-                 .where("node != least").distinct())
+                 .where("node != least"))
         smallest = F.min("least").over(Window.partitionBy("node"))
         small = large.withColumn("smallest", smallest)
         edges = (small.select(F.inline(F.array(F.struct(F.col("node"), F.col("smallest").alias("other")),

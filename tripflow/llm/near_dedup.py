@@ -4,10 +4,10 @@
    SetSketch: exponentially distributed minima, truncated to exponentially
    spaced levels. One document stands for all that have the same set.
 2. Registers are hashed in bands. Documents that share a band are compared with
-   some of them, the leaders, and linked if the joint likelihood of both sketches
-   doesn't rule out similar sets. Documents that are close to no leader choose
-   new leaders among themselves, until none is left. This gives groups that hold
-   every pair above the threshold that shares a band.
+   the smallest of them, and linked if the joint likelihood of both sketches
+   doesn't rule out similar sets. Documents that are not close to it are compared
+   with each other, as far as they are in different groups. This gives groups that
+   hold every pair above the threshold that shares a band.
 3. Within each group, links are confirmed on the full sets, in cells of bounded
    size. What the cells of a large group leave apart meets once more.
 """
@@ -34,12 +34,10 @@ REGISTERS, ROWS, MISSED = 240, 6, 6e-6
 RATIO, RATE, TOP = 1.1, 8, 254
 #: Pairs whose estimated similarity is so far below the threshold are unrelated; that is ten standard deviations at 80 percent.
 UNRELATED = 0.35
-#: From this estimate on, a document needs no further leader: whatever is 80 percent like it is at
-#: most 20 percent further from the leader, which leaves 15 percent until it counts as unrelated. The
+#: From this estimate on, a document need only meet the smallest of its band: whatever is 80 percent like it
+#: is at most 20 percent further from that one, which leaves 15 percent until it counts as unrelated. The
 #: same holds for other thresholds.
 CLOSE = 0.8
-#: Each round has so many times the leaders of the one before, so that crowded bands take few rounds.
-MORE_LEADERS = 64
 #: Documents of a group compared in one task, and shingles they may have in all, unless one has more.
 CELL, CELL_SHINGLES = 2048, 1 << 21
 #: Members of a group of several cells that go to each, about, so that copies of one text connect in one pass.
@@ -165,41 +163,73 @@ def _confirm(shingle_words: int, similarity: int):
     return confirm
 
 
+def _alike(least_alike: float):
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted by cell; each cell is compared once it is complete."""
+        current, rows = None, []
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                if row[:3] != current:
+                    found += bridges(rows, least_alike)
+                    current, rows = row[:3], []
+                rows.append(row[3:])
+            yield pd.DataFrame(found, columns=["a", "b"])
+        yield pd.DataFrame(bridges(rows, least_alike), columns=["a", "b"])
+
+    return alike
+
+
+def bridges(rows: list[tuple[int, int, int, bytes]], least_alike: float) -> list[tuple[int, int]]:
+    """Links that join the groups of documents whose estimated similarity reaches ``least_alike``.
+
+    ``rows`` has id, group, size and sketch of each document. Documents of the
+    largest group are only compared with those of others, and no two of one group.
+    """
+    if len(rows) < 2:
+        return []
+    ids, groups, sizes, registers = zip(*rows)
+    group, count = np.unique(groups, return_inverse=True, return_counts=True)[1:]
+    sizes, registers = np.array(sizes, float), np.frombuffer(b"".join(registers), np.uint8).reshape(len(ids), -1)
+    found = []
+    for at in np.flatnonzero(group != count.argmax()):
+        others = np.flatnonzero(group != group[at])
+        # Sets have at least as large a share of equal registers as of common shingles, but for chance.
+        others = others[(registers[others] == registers[at]).mean(1) >= least_alike * 0.65]
+        if len(others):
+            pair = np.broadcast_to(registers[at], (len(others), REGISTERS)), np.full(len(others), sizes[at])
+            others = others[joint_estimate(pair[0], registers[others], pair[1], sizes[others]) >= least_alike]
+            joined, first = np.unique(group[others], return_index=True)
+            found += [(ids[at], ids[i]) for i in others[first]]
+            group[np.isin(group, joined)] = group[at]
+    return found
+
+
 def _related(banded: DataFrame, sketches: DataFrame, least_alike: float) -> DataFrame:
     """Groups (``node``, ``component``) that hold all similar documents with a common band.
 
     ``banded`` has a row per ``doc_id`` and ``band``, ``sketches`` the registers
-    and sizes; pairs estimated below ``least_alike`` are not linked. The first
-    leader of a band is its smallest document. After each round, bands whose
-    documents are all in one group are done, and documents of the same group are
-    not compared again, so the pairs of a large group grow with its size.
+    and sizes; pairs estimated below ``least_alike`` are not linked. All documents
+    of a band meet its smallest. Those that are not close to it meet each other in
+    cells of bounded size, unless they are all in one group by then.
     """
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
     estimate = F.pandas_udf(_estimate, "double")
-    groups, leaders = banded.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0), 1
-    banded = banded.withColumn("component", F.col("doc_id"))
-    while True:
-        slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(leaders)) if leaders > 1 else F.lit(0)
-        led = (banded.groupBy("band", slot.alias("slot"))
-               .agg(F.min(F.struct("doc_id", "component")).alias("leader"), F.min("component").alias("least"), F.max("component").alias("most"))
-               .groupBy("band").agg(F.collect_list("leader").alias("leaders"), F.min("least").alias("least"), F.max("most").alias("most"))
-               .where("least != most").select("band", "leaders").checkpoint())
-        if led.isEmpty():
-            return groups
-        crowded = banded.join(led, "band", "left_semi").checkpoint()
-        met = (crowded.join(led, "band").select("band", "doc_id", "component", F.explode("leaders").alias("leader"))
-               .where("component != leader.component OR doc_id = leader.doc_id")
-               .withColumns({"a": F.greatest("doc_id", "leader.doc_id"), "b": F.least("doc_id", "leader.doc_id")}))
-        found = (met.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-                 .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= least_alike).checkpoint())
-        if not found.isEmpty():
-            groups = connected_components(found.select("a", "b").union(groups))
-        close = met.join(found.where(F.col("alike") >= CLOSE), ["a", "b"], "left_semi")
-        settled = met.where("a = b").select("doc_id", "band").union(close.select("doc_id", "band"))
-        banded = (crowded.select("doc_id", "band").join(settled, ["doc_id", "band"], "left_anti")
-                  .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")).checkpoint())
-        leaders *= MORE_LEADERS
+    led = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    met = banded.join(led, "band").where("doc_id != b").withColumnRenamed("doc_id", "a").checkpoint()
+    found = (met.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+             .select("a", "b", estimate("a_r", "b_r", "a_n", "b_n").alias("alike")).where(F.col("alike") >= least_alike).checkpoint())
+    groups = connected_components(found.select("a", "b"))
+    # Sketches all take the same room, so they count as one shingle each.
+    apart = (met.where("documents > 2").join(found.where(F.col("alike") >= CLOSE), ["a", "b"], "left_anti")
+             .join(groups.withColumnRenamed("node", "a"), "a", "left")
+             .select(F.col("a").alias("doc_id"), F.col("band").alias("cluster"), F.coalesce("component", "a").alias("component"),
+                     F.lit(1).alias("n_shingles")).checkpoint())
+    links = (_later_cells(apart).join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
+             .select("cluster", "low", "high", "doc_id", "component", "n_shingles", "registers")
+             .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
+             .mapInPandas(_alike(least_alike), "a bigint, b bigint").distinct().checkpoint())
+    return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
 def _parts(condition: Column | None = None) -> Column:
@@ -230,8 +260,8 @@ def _later_cells(members: DataFrame) -> DataFrame:
     dealt = apart.join(apart.groupBy("cluster").agg(_parts(F.col("other")).alias("rows"), _parts().alias("columns")), "cluster")
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    return (dealt.select("doc_id", "cluster", every("rows").alias("low"), place("columns").alias("high"))
-            .union(dealt.where("other").select("doc_id", "cluster", place("rows").alias("low"), every("columns").alias("high"))).distinct())
+    return (dealt.select("doc_id", "cluster", "component", every("rows").alias("low"), place("columns").alias("high"))
+            .union(dealt.where("other").select("doc_id", "cluster", "component", place("rows").alias("low"), every("columns").alias("high"))).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:

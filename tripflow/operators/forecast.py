@@ -9,7 +9,7 @@ series (for example one per station) run in parallel.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -174,14 +174,26 @@ def rolling_forecast(split_series: DataFrame, periods: Sequence[int] = (7, 84))
             .select("year", "month", "weekday", "count", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), "last_count", "prediction"))
 
 
-def seasonal_value_at(model: dict, positions: np.ndarray) -> np.ndarray:
-    """Predictions of a fitted seasonal model at series positions (0 = first training point)."""
-    n = model["n"]
-    t = np.asarray(positions, dtype=float)
-    x = _design(t, model["periods"], model["harmonics"], model["trend"])
-    ahead = np.maximum(t - (n - 1), 0)
-    decay = np.where(ahead > 0, model["rho"] ** ahead * model["resid"][-1], 0.0)
-    return _inv_box_cox(x @ model["beta"] + decay, model["lam"])
+def recursive_forecast(series: DataFrame, predict: Callable[[np.ndarray], np.ndarray], lags: int) -> DataFrame:
+    """Predict each bucket of a series from its calendar parts and the ``lags`` values before it, latest first.
+
+    ``series`` has ``year``, ``month``, ``weekday`` and ``count``; where the count is null, the
+    prediction takes its place as a later lag. Lags before the first row are -1.
+    One task works through the series, which has 84 rows a year whatever the number of trips.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts).sort_values(["year", "month", "weekday"])
+            before, found = [-1.0] * lags, []
+            for *bucket, count in rows[["year", "month", "weekday", "count"]].itertuples(index=False):
+                found.append(float(predict(np.array([[*bucket, *before]], dtype=float))[0]))
+                before = [found[-1] if pd.isna(count) else float(count), *before[:-1]]
+            yield rows[["year", "month", "weekday"]].assign(prediction=found)
+
+    ship_package(series.sparkSession)
+    return (series.select("year", "month", "weekday", "count").coalesce(1)
+            .mapInPandas(run, "year int, month int, weekday int, prediction double"))
 
 
 # --------------------------------------------------------------------------

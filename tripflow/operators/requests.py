@@ -43,3 +43,19 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def quarantined_requests(validated: DataFrame) -> DataFrame:
     """The invalid requests with their reason."""
     return validated.where(~F.col("valid"))
+
+
+def answer_requests(requests: DataFrame, forecasts: DataFrame, best: str | None) -> DataFrame:
+    """The forecast each request asks for.
+
+    ``forecasts`` has one row per ``year``, ``month``, ``weekday`` and
+    ``model_used``; ``best`` is the key of the best model. Requests for a bucket
+    without forecasts get the reason ``range``.
+    """
+    bucket = ["year", "month", "weekday", "model_used"]
+    used = F.when(F.col("model_key") == "best", F.lit(best)).otherwise(F.col("model_key"))
+    found = validate_requests(requests).withColumn("model_used", used).join(forecasts.withColumn("covered", F.lit(True)), bucket, "left")
+    reason = F.when(F.col("valid") & F.col("covered").isNull(), F.lit("range")).otherwise(F.col("reason"))
+    return (found.withColumn("reason", reason)
+            .select("request_id", "model_key", "model_used", F.col("reason").isNull().alias("valid"), "reason",
+                    "year", "month", "weekday", "forecast"))

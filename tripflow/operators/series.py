@@ -152,3 +152,10 @@ def fill_calendar_gaps(series: DataFrame, by: Sequence[str], value: str = "count
         (F.floor((F.col("_b") % 84) / 7) + 1).cast("int").alias("month"),
         (F.col("_b") % 7).cast("int").alias("weekday"),
         F.coalesce(F.col(value), F.lit(0)).cast(series.schema[value].dataType).alias(value))
+
+
+def later_buckets(df: DataFrame, years: int) -> DataFrame:
+    """The calendar buckets (``year``, ``month``, ``weekday``) of the ``years`` that follow the last one of a series."""
+    last = df.agg(F.max((F.col("year") * 12 + F.col("month") - 1) * 7 + F.col("weekday")).cast("int").alias("last"))
+    number = last.select(F.explode(F.sequence(F.col("last") + 1, F.col("last") + 84 * years)).alias("n"))
+    return number.selectExpr("CAST(n DIV 84 AS INT) AS year", "CAST(n DIV 7 % 12 + 1 AS INT) AS month", "n % 7 AS weekday")

@@ -19,19 +19,16 @@ from __future__ import annotations
 import json
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.operators import forecast, models, series
 from tripflow.operators.explain import tree_ensemble
-from tripflow.operators.requests import validate_requests
+from tripflow.operators.requests import answer_requests
 from tripflow.plans.common import table
 from tripflow.plans.demand import peak_demand, station_peak_demand
-from tripflow.session import checkpoint_dir, run_concurrently, ship_package
+from tripflow.session import checkpoint_dir, run_concurrently
 from tripflow.sources import model_tables
 
 MODEL_NAMES = ["TBATS", "XGBoost", "XGBoost with time-lagged features"]
@@ -40,6 +37,8 @@ CALENDAR = ["year", "month", "weekday"]
 LAGS = [f"lag_{i}" for i in range(1, 9)]
 TREE_GRID = {"maxDepth": [3, 5]}
 TREE_PARAMS = {"maxIter": 10, "stepSize": 0.1}
+#: Years after the last bucket of the series for which requests get a forecast.
+HORIZON_YEARS = 5
 
 
 def _split_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +64,16 @@ def _tree_predictions(data: DataFrame, features: list[str], name: str) -> tuple[
 def demand_model_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
     """Fit, score and save the three forecasters; returns their frames and models."""
     data = _split_with_folds(spark, data_dir)
-    tb = forecast.seasonal_forecast(data.select(*CALENDAR, "count", "split"), "count", (7, 84))
-    tbats = tb.select(*CALENDAR, "count", "split", F.lit("TBATS").alias("model"), "prediction")
+    later = series.later_buckets(data, HORIZON_YEARS).withColumn("split", F.lit("test"))
+    tbats = forecast.seasonal_forecast(data.select(*CALENDAR, "count", "split").unionByName(later, allowMissingColumns=True), "count", (7, 84))
     # The three forecasters are independent: fit them at the same time.
     fitted_tbats, (plain, plain_model), (lagged, lagged_model) = run_concurrently([
         lambda: tbats.checkpoint(eager=True),
         lambda: _tree_predictions(data, CALENDAR, "XGBoost"),
         lambda: _tree_predictions(data, CALENDAR + LAGS, "XGBoost with time-lagged features"),
     ], 3)
-    preds = fitted_tbats.unionByName(plain).unionByName(lagged).checkpoint(eager=True)
+    seasonal = fitted_tbats.where("count IS NOT NULL").select(*CALENDAR, "count", "split", F.lit("TBATS").alias("model"), "prediction")
+    preds = seasonal.unionByName(plain).unionByName(lagged).checkpoint(eager=True)
     test = preds.where(F.col("split") == "test")
     board = models.leaderboard([(n, models.metrics(test.where(F.col("model") == n), "count", "prediction",
                                                    "actual")) for n in MODEL_NAMES])
@@ -83,6 +83,7 @@ def demand_model_run(spark: SparkSession, data_dir: str, model_dir: str | None =
     model_dir = model_dir or f"{checkpoint_dir(spark).rstrip('/')}/demand-models-{uuid.uuid4().hex}"
     plain_model.write().save(f"{model_dir}/xgboost")
     lagged_model.write().save(f"{model_dir}/xgboost_lagged")
+    fitted_tbats.select(*CALENDAR, "prediction").write.parquet(f"{model_dir}/tbats")
     board.write.parquet(f"{model_dir}/leaderboard")
     model_tables.write_metrics(board, f"{model_dir}/metrics")
     data.select(*CALENDAR, "count", "split").write.parquet(f"{model_dir}/series")
@@ -179,72 +180,25 @@ def station_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.stationarity(peak, "count", by=["station_name"])
 
 
-def _bucket_index(year, month, weekday):
-    return (year * 12 + (month - 1)) * 7 + weekday
+def demand_forecasts(spark: SparkSession, model_dir: str) -> DataFrame:
+    """What each saved model below ``model_dir`` predicts for every bucket of its series and of the ``HORIZON_YEARS`` after it."""
+    known = spark.read.parquet(f"{model_dir}/series").select(*CALENDAR, "count")
+    buckets = known.unionByName(series.later_buckets(known, HORIZON_YEARS), allowMissingColumns=True)
+    plain = models.predict(PipelineModel.load(f"{model_dir}/xgboost"), buckets)
+    lagged = forecast.recursive_forecast(buckets, tree_ensemble(PipelineModel.load(f"{model_dir}/xgboost_lagged"), spark).predict, len(LAGS))
+    named = {"xgboost": plain, "xgboost_lagged": lagged, "tbats": spark.read.parquet(f"{model_dir}/tbats")}
+    parts = [rows.select(*CALENDAR, F.lit(key).alias("model_used"), F.col("prediction").alias("forecast")) for key, rows in named.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def forecast_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request from the saved demand models; invalid requests get no forecast.
+def forecast_demand_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Answer each request from the saved demand models; requests that can't be answered get a reason.
 
-    ``xgboost`` scores the request's (year, month, weekday) directly;
-    ``tbats`` forecasts as many steps past the training data as the bucket
-    lies beyond it; ``xgboost_lagged`` forecasts recursively, feeding its
-    own forecasts back as lags past the observed series; ``best`` uses the
-    model that won the comparison. All answers are computed on the
-    executors: requests are spread over as many hash groups as shuffle partitions, the
-    (calendar-sized) series is copied to each group, and the fitted trees
-    travel in the task closure (their size is set by the model parameters,
-    not by the data).
+    ``model_dir`` is a folder that :func:`compare_demand_models` has written; without
+    it the models are fitted and saved first. ``best`` uses the model that won the
+    comparison. All requests share one table of forecasts, which covers the
+    series and the ``HORIZON_YEARS`` after it.
     """
-    run = demand_model_run(spark, data_dir)
-    best_key = MODEL_KEYS.get(run["best"])
-    checked = validate_requests(table(spark, data_dir, "demand_requests"))
-    resolved = checked.withColumn("_use", F.when(F.col("model_key") == "best", F.lit(best_key))
-                                  .otherwise(F.col("model_key")))
-    plain = tree_ensemble(run["xgboost"], spark)
-    lagged = tree_ensemble(run["xgboost_lagged"], spark)
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    series_df = (run["series"].select(*CALENDAR, "count", "split")
-                 .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    reqs = (resolved.where(F.col("valid")).select("request_id", "_use", *CALENDAR)
-            .withColumn("_g", F.pmod(F.xxhash64("request_id"), F.lit(groups)).cast("int")))
-    out_schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("forecast", T.DoubleType())])
-
-    def answer(s: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if r.empty:
-            return pd.DataFrame({"request_id": pd.Series([], dtype="int64"), "forecast": pd.Series([], dtype=float)})
-        s = s.sort_values(CALENDAR).reset_index(drop=True)
-        train = s[s["split"] == "train"]
-        idx = _bucket_index(s["year"], s["month"], s["weekday"]).to_numpy()
-        first = idx[0]
-        observed = dict(zip(idx, s["count"].astype(float)))
-        seasonal = forecast.fit_seasonal(train["count"].to_numpy(dtype=float), (7, 84))
-        last_obs = int(idx.max())
-        req_idx = _bucket_index(r["year"], r["month"], r["weekday"]).to_numpy()
-        history = dict(observed)
-        if (r["_use"] == "xgboost_lagged").any():
-            for b in range(last_obs + 1, int(max(req_idx.max(), last_obs)) + 1):
-                y, rem = divmod(b // 7, 12)
-                lags = [history.get(b - i, -1.0) for i in range(1, 9)]
-                history[b] = float(lagged.predict(np.array([[y, rem + 1, b % 7] + lags], dtype=float))[0])
-        out = []
-        for (_, row), b in zip(r.iterrows(), req_idx):
-            use = row["_use"]
-            if use == "xgboost":
-                v = plain.predict(np.array([[row["year"], row["month"], row["weekday"]]], dtype=float))[0]
-            elif use == "tbats":
-                v = float(forecast.seasonal_value_at(seasonal, np.array([b - first]))[0]) if seasonal else None
-            elif use == "xgboost_lagged":
-                lags = [history.get(b - i, -1.0) for i in range(1, 9)]
-                v = lagged.predict(np.array([[row["year"], row["month"], row["weekday"]] + lags], dtype=float))[0]
-            else:
-                v = None
-            out.append((int(row["request_id"]), None if v is None else float(v)))
-        return pd.DataFrame(out, columns=["request_id", "forecast"])
-
-    ship_package(spark)
-    answers = series_df.groupBy("_g").cogroup(reqs.groupBy("_g")).applyInPandas(
-        lambda s, r: answer(s.drop(columns=["_g"]), r.drop(columns=["_g"])), out_schema)
-    return (resolved.join(answers, "request_id", "left")
-            .select("request_id", "model_key", F.col("_use").alias("model_used"), "valid", "reason",
-                    "year", "month", "weekday", "forecast"))
+    model_dir = model_dir or demand_model_run(spark, data_dir)["model_dir"]
+    best = json.loads(spark.read.text(f"{model_dir}/best").first()[0])["best"]
+    return answer_requests(table(spark, data_dir, "demand_requests"), demand_forecasts(spark, model_dir), best)

@@ -10,7 +10,9 @@ all rows, so the groups of one table add up to the overall density.
 Spark does the data work: exact moments per group (one partially aggregated
 ``groupBy``) and the origin counts binned onto each group's grid (another).
 The binned counts of one group are bounded by the grid size, not by trips;
-each group's grid is convolved with its kernel by FFT on an executor.
+each group's grid is convolved with its kernel by FFT on an executor. The
+kernel is averaged over each grid cell, so a density still integrates to its
+group's share where many trips make the kernel narrower than a cell.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import types as T
 from tripflow.session import ship_package
 
 CUT = 3.0
+#: Where in a grid cell, as parts of its side, the kernel is evaluated for its average.
+WITHIN_CELL = (np.arange(16) + 0.5) / 16 - 0.5
 
 _OUT = T.StructType([
     T.StructField("group", T.IntegerType()), T.StructField("kind", T.StringType()),
@@ -40,6 +44,24 @@ def _conv2(counts: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     return full[o0:o0 + g0, o1:o1 + g1]
 
 
+def cell_means_2d(cov: np.ndarray, dlat: float, dlng: float, grid: int) -> np.ndarray:
+    """The mean of a two-dimensional Gaussian over each cell, for all distances between two cells of the grid."""
+    inv, steps = np.linalg.inv(cov), np.arange(-(grid - 1), grid)
+    dj = dlng * (steps[:, None] + WITHIN_CELL).ravel()[None, :]
+    total = np.zeros((len(steps), len(steps)))
+    for part in WITHIN_CELL:
+        di = dlat * (steps + part)[:, None]
+        q = inv[0, 0] * di * di + 2 * inv[0, 1] * di * dj + inv[1, 1] * dj * dj
+        total += np.exp(-0.5 * q).reshape(len(steps), len(steps), -1).mean(2)
+    return total / len(WITHIN_CELL) / (2 * np.pi * np.sqrt(np.linalg.det(cov)))
+
+
+def cell_means(variance: float, step: float, grid: int) -> np.ndarray:
+    """The mean of a Gaussian over each cell of one axis, for all distances between two cells."""
+    off = step * (np.arange(-(grid - 1), grid)[:, None] + WITHIN_CELL)
+    return np.exp(-0.5 * off * off / variance).mean(1) / np.sqrt(2 * np.pi * variance)
+
+
 def _density_task(grid: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf.iloc[0]
@@ -53,12 +75,7 @@ def _density_task(grid: int):
         out = []
         cov = np.array([[r["h_lat"], r["h_cov"]], [r["h_cov"], r["h_lng"]]], dtype=float)
         if n > 2 and np.linalg.det(cov) > 0:
-            inv = np.linalg.inv(cov)
-            oi = dlat * np.arange(-(grid - 1), grid)
-            oj = dlng * np.arange(-(grid - 1), grid)
-            di, dj = np.meshgrid(oi, oj, indexing="ij")
-            q = inv[0, 0] * di * di + 2 * inv[0, 1] * di * dj + inv[1, 1] * dj * dj
-            kernel = np.exp(-0.5 * q) / (2 * np.pi * np.sqrt(np.linalg.det(cov)))
+            kernel = cell_means_2d(cov, dlat, dlng, grid)
             dens = np.maximum(_conv2(counts, kernel), 0.0) / n * share
             la, ln = np.meshgrid(lat_axis, lng_axis, indexing="ij")
             out.append(pd.DataFrame({"group": g, "kind": "joint", "lat": la.ravel(), "lng": ln.ravel(),
@@ -67,8 +84,7 @@ def _density_task(grid: int):
             var = float(r[h1])
             if n > 1 and var > 0:
                 marg = counts.sum(axis=1 - axis)
-                off = step * np.arange(-(grid - 1), grid)
-                ker = np.exp(-0.5 * off * off / var) / np.sqrt(2 * np.pi * var)
+                ker = cell_means(var, step, grid)
                 dens = np.maximum(np.convolve(marg, ker, mode="full")[grid - 1:2 * grid - 1], 0.0) / n * share
                 ax = lat_axis if axis == 0 else lng_axis
                 out.append(pd.DataFrame({"group": g, "kind": kind,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.test_ingest import raw
 from tripflow.operators.flows import station_hourly_flow
-from tripflow.operators.ingest import ingest_rides, trips_before_cutoff
+from tripflow.operators.ingest import ingest_rides, quarantined_records, trips_before_cutoff
 from tripflow.streaming import jobs
-from tripflow.streaming.sinks import read_current
+from tripflow.streaming.sinks import appending_sink, compact, read_changes
 
 
-def run_two_batches(spark, starter):
+def run_two_batches(spark, starter, read):
     root = tempfile.mkdtemp(prefix="tripflow-stream-")
     rows = raw(spark)
     # The newer correction of R2 arrives first; its older version arrives late, after a restart.
@@ -22,26 +22,45 @@ def run_two_batches(spark, starter):
     starter(jobs.ride_stream(spark, f"{root}/feed/*/*.parquet", 1), f"{root}/out", f"{root}/ckpt").awaitTermination()
     rows.where(late).unionByName(rows.where(F.col("ride_id") == "R1")).coalesce(1).write.parquet(f"{root}/feed/b")
     starter(jobs.ride_stream(spark, f"{root}/feed/*/*.parquet", 1), f"{root}/out", f"{root}/ckpt").awaitTermination()
-    return rows, read_current(spark, f"{root}/out")
+    return rows, read(spark, f"{root}/out"), f"{root}/out"
 
 
 def test_trips_stream_equals_batch(spark):
-    rows, got = run_two_batches(spark, jobs.start_trips_ingest)
+    rows, got, path = run_two_batches(spark, jobs.start_trips_ingest, jobs.read_trips)
     want = {r.ride_id: r for r in ingest_rides(rows).collect()}
     assert {r.ride_id: r for r in got.select(*ingest_rides(rows).columns).collect()} == want
+    bad = quarantined_records(rows).dropDuplicates().select("ride_id", "started_at").collect()
+    assert sorted(read_changes(spark, f"{path}/quarantine").select("ride_id", "started_at").collect()) == sorted(bad) != []
 
 
 def test_station_flow_stream_equals_batch(spark):
-    rows, got = run_two_batches(spark, jobs.start_station_flow)
+    rows, got, path = run_two_batches(spark, jobs.start_station_flow, jobs.read_station_flow)
     trips = trips_before_cutoff(rows, ["started_at", "ended_at", "start_station_name", "end_station_name"])
     want = sorted(tuple(r) for r in station_hourly_flow(trips).collect())
     assert sorted(tuple(r) for r in got.select("station_name", "hour_start", "departures", "arrivals",
                                                "net_bikes").collect()) == want
+    compact(spark, path, jobs.combine_station_flow)
+    assert len(read_changes(spark, path).inputFiles()) < len(got.inputFiles())
+    assert sorted(tuple(r) for r in jobs.read_station_flow(spark, path).collect()) == want
 
 
 def test_hourly_demand_stream_equals_batch(spark):
-    rows, got = run_two_batches(spark, jobs.start_hourly_demand)
+    rows, got, _ = run_two_batches(spark, jobs.start_hourly_demand, jobs.read_hourly_demand)
     trips = trips_before_cutoff(rows, ["started_at"])
     want = {r[0]: r[1] for r in trips.groupBy(F.date_trunc("hour", "started_at").cast("timestamp_ntz"))
             .count().collect()}
     assert {r.hour_start: r.trips for r in got.collect()} == want
+
+
+def test_replayed_batches_add_nothing_and_failed_ones_are_written_again(spark, tmp_path):
+    sink = appending_sink({str(tmp_path): lambda batch: batch})
+    half_written = tmp_path / f"b{1:012d}-failed"
+    half_written.mkdir()
+    for batch_id, rows in ((0, 3), (0, 3), (1, 4), (1, 4)):
+        sink(spark.range(rows), batch_id)
+    assert read_changes(spark, str(tmp_path)).count() == 7
+    compact(spark, str(tmp_path), lambda changes: changes.distinct())
+    sink(spark.range(4), 1)
+    assert read_changes(spark, str(tmp_path)).count() == 4
+    sink(spark.range(2), 2)
+    assert read_changes(spark, str(tmp_path)).count() == 6

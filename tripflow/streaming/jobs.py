@@ -1,17 +1,19 @@
 """Streaming jobs over the ride feed: trips table, station flows and hourly demand.
 
 Every job reads raw ride records as a stream, keeps each ride's versions in
-the state store and turns every micro-batch into per-ride version changes
-(:mod:`tripflow.streaming.changes`), then merges each
-micro-batch into its output table with an exactly-once sink
-(:mod:`tripflow.streaming.sinks`). Progress and state live in the query's
-checkpoint location, so a stopped job resumes where it stopped. The final
+the state store, turns every micro-batch into per-ride version changes
+(:mod:`tripflow.streaming.changes`) and adds them to its output table with an
+exactly-once sink (:mod:`tripflow.streaming.sinks`). The ``read_`` functions
+combine these changes to the current table. Progress and state live in the
+query's checkpoint location, so a stopped job resumes where it stopped. The
 tables equal the batch computations over the whole feed, whatever the batch
 cuts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow import CUTOFF
 from tripflow.functions.text import clean_station_name
 from tripflow.functions.times import hour_start, parse_iso_timestamp, timestamp_literal
-from tripflow.operators.ingest import TRIP_COLUMNS, parse_current_versions
-from tripflow.sources.rides import RAW_RIDES_SCHEMA, RIDE_COLUMNS
-from tripflow.streaming.changes import changes_from_versions, ride_versions
-from tripflow.streaming.sinks import merging_sink
-
-_NON_KEY = [c for c in RIDE_COLUMNS if c != "ride_id"]
+from tripflow.operators.ingest import latest_versions, parse_current_versions
+from tripflow.sources.rides import RAW_RIDES_SCHEMA
+from tripflow.streaming.changes import changes_from_versions, current_versions, ride_versions, unparsed_records
+from tripflow.streaming.sinks import appending_sink, read_changes
 
 
 def ride_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,103 +35,101 @@ def ride_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _version(changes: DataFrame, side: str) -> DataFrame:
-    return changes.select("ride_id", *[F.col(f"{side}_{c}").alias(c) for c in _NON_KEY])
+def _is_trip(started: Column, cutoff: str) -> Column:
+    return started.isNotNull() & (started < timestamp_literal(cutoff))
 
 
-def merge_trips(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Replace the changed rides in the trips table by their new valid versions."""
-    new_trips = parse_current_versions(_version(changes, "new"), TRIP_COLUMNS)
-    if previous is None:
-        return new_trips
-    kept = previous.join(changes.select("ride_id"), "ride_id", "left_anti")
-    return kept.unionByName(new_trips)
+def _trip_ends(side: str, trips: int, cutoff: str) -> Column:
+    """The departure and the arrival of one side of a change, counted ``trips`` times (1 or -1)."""
+    started, ended = (parse_iso_timestamp(F.col(f"{side}_{c}_at")) for c in ("started", "ended"))
 
+    def end(station: str, time: Column, departures: int, arrivals: int) -> Column:
+        return F.struct(clean_station_name(F.col(f"{side}_{station}_station_name")).alias("station_name"), hour_start(time).alias("hour_start"),
+                        F.lit(departures).cast("bigint").alias("departures"), F.lit(arrivals).cast("bigint").alias("arrivals"))
 
-def _is_trip(started: Column, cutoff: str) -> Column:
-    return started.isNotNull() & (started < timestamp_literal(cutoff))
+    return F.when(_is_trip(started, cutoff), F.array(end("start", started, trips, 0), end("end", ended, 0, trips))).otherwise(F.array())
+
+
+def station_flow_changes(changes: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """What a batch adds to the departures and arrivals per station and hour; corrected trips move."""
+    ends = changes.select(F.inline(F.concat(_trip_ends("old", -1, cutoff), _trip_ends("new", 1, cutoff))))
+    return combine_station_flow(ends.where(F.col("station_name").isNotNull() & F.col("hour_start").isNotNull()))
+
+
+def combine_station_flow(changes: DataFrame) -> DataFrame:
+    """Sum changes per station and hour."""
+    return (changes.groupBy("station_name", "hour_start").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+            .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
+
+
+def hourly_demand_changes(changes: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """What a batch adds to the trips per clock hour; corrected trips move."""
+    def start(side: str, trips: int) -> Column:
+        started = parse_iso_timestamp(F.col(f"{side}_started_at"))
+        return F.when(_is_trip(started, cutoff), F.struct(hour_start(started).alias("hour_start"), F.lit(trips).cast("bigint").alias("trips")))
 
+    return combine_hourly_demand(changes.select(F.inline(F.array_compact(F.array(start("old", -1), start("new", 1))))))
 
-def _flow_deltas(changes: DataFrame, cutoff: str) -> DataFrame:
-    rows = []
-    for side, sign in (("old", -1), ("new", 1)):
-        s = parse_iso_timestamp(F.col(f"{side}_started_at"))
-        e = parse_iso_timestamp(F.col(f"{side}_ended_at"))
-        live = _is_trip(s, cutoff)
-        dep = F.struct(clean_station_name(F.col(f"{side}_start_station_name")).alias("station_name"),
-                       hour_start(s).alias("hour_start"), F.lit(sign).alias("departures"),
-                       F.lit(0).alias("arrivals"))
-        arr = F.struct(clean_station_name(F.col(f"{side}_end_station_name")).alias("station_name"),
-                       hour_start(e).alias("hour_start"), F.lit(0).alias("departures"),
-                       F.lit(sign).alias("arrivals"))
-        both = F.when(live, F.array(dep, F.when(e.isNotNull(), arr)))
-        rows.append(changes.select(F.inline_outer(both)))
-    d = rows[0].unionByName(rows[1])
-    return (d.where(F.col("station_name").isNotNull() & F.col("hour_start").isNotNull())
-            .groupBy("station_name", "hour_start")
-            .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")))
-
-
-def merge_station_flow(cutoff: str = CUTOFF):
-    """Sum a batch's departure and arrival changes into the station-hour table."""
-    def merge(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-        delta = _flow_deltas(changes, cutoff)
-        total = delta if previous is None else previous.select(
-            "station_name", "hour_start", "departures", "arrivals").unionByName(delta)
-        out = (total.groupBy("station_name", "hour_start")
-               .agg(F.sum("departures").cast("bigint").alias("departures"),
-                    F.sum("arrivals").cast("bigint").alias("arrivals"))
-               .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
-        return out.withColumn("net_bikes", F.col("arrivals") - F.col("departures"))
-    return merge
-
-
-def merge_hourly_demand(cutoff: str = CUTOFF):
-    """Sum a batch's trip changes into the trips-per-clock-hour table."""
-    def merge(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-        parts = []
-        for side, sign in (("old", -1), ("new", 1)):
-            s = parse_iso_timestamp(F.col(f"{side}_started_at"))
-            parts.append(changes.where(_is_trip(s, cutoff))
-                         .select(hour_start(s).alias("hour_start"), F.lit(sign).alias("trips")))
-        delta = parts[0].unionByName(parts[1])
-        total = delta if previous is None else previous.select("hour_start", "trips").unionByName(delta)
-        return (total.groupBy("hour_start").agg(F.sum("trips").cast("bigint").alias("trips"))
-                .where(F.col("trips") != 0))
-    return merge
-
-
-def start(records: DataFrame, output_path: str, checkpoint_location: str, merge,
+
+def combine_hourly_demand(changes: DataFrame) -> DataFrame:
+    """Sum changes per clock hour."""
+    return changes.groupBy("hour_start").agg(F.sum("trips").alias("trips")).where(F.col("trips") != 0)
+
+
+def read_trips(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current trips table: one row per ride whose latest version is valid. ``None`` before the first batch."""
+    versions = read_changes(spark, path)
+    return None if versions is None else parse_current_versions(latest_versions(versions))
+
+
+def read_station_flow(spark: SparkSession, path: str) -> DataFrame | None:
+    """Current departures, arrivals and net bikes per station and clock hour. ``None`` before the first batch."""
+    changes = read_changes(spark, path)
+    return None if changes is None else combine_station_flow(changes).withColumn("net_bikes", F.col("arrivals") - F.col("departures"))
+
+
+def read_hourly_demand(spark: SparkSession, path: str) -> DataFrame | None:
+    """Current trips per clock hour of start. ``None`` before the first batch."""
+    changes = read_changes(spark, path)
+    return None if changes is None else combine_hourly_demand(changes)
+
+
+def start(records: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]], checkpoint_location: str,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a change stream over ``records`` merged into ``output_path``.
+    """Start a stream over ``records`` that adds to each path what its function makes of the touched rides' versions.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs with a ``processing_time`` trigger until stopped.
     """
-    def merge_changes(previous, versions):
-        return merge(previous, changes_from_versions(versions))
-
     writer = (ride_versions(records).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_location)
-              .foreachBatch(merging_sink(output_path, merge_changes)))
+              .option("checkpointLocation", checkpoint_location).foreachBatch(appending_sink(tables)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def start_trips_ingest(records: DataFrame, trips_path: str, checkpoint_location: str,
+def start_trips_ingest(records: DataFrame, trips_path: str, checkpoint_location: str, quarantine_path: str | None = None,
                        **trigger) -> StreamingQuery:
-    """Keep the trips table current: one row per ride whose latest version is valid."""
-    return start(records, trips_path, checkpoint_location, merge_trips, **trigger)
+    """Keep the trips table current (:func:`read_trips`).
+
+    Records whose ``started_at`` does not parse are set aside below
+    ``quarantine_path``, by default ``quarantine`` in ``trips_path``; read them with
+    :func:`tripflow.streaming.sinks.read_changes`.
+    """
+    tables = {trips_path: lambda versions: current_versions(changes_from_versions(versions)),
+              quarantine_path or f"{trips_path.rstrip('/')}/quarantine": unparsed_records}
+    return start(records, tables, checkpoint_location, **trigger)
 
 
 def start_station_flow(records: DataFrame, output_path: str, checkpoint_location: str,
                        cutoff: str = CUTOFF, **trigger) -> StreamingQuery:
-    """Keep departures, arrivals and net bikes per station and clock hour current."""
-    return start(records, output_path, checkpoint_location, merge_station_flow(cutoff), **trigger)
+    """Keep departures and arrivals per station and clock hour current (:func:`read_station_flow`)."""
+    tables = {output_path: lambda versions: station_flow_changes(changes_from_versions(versions), cutoff)}
+    return start(records, tables, checkpoint_location, **trigger)
 
 
 def start_hourly_demand(records: DataFrame, output_path: str, checkpoint_location: str,
                         cutoff: str = CUTOFF, **trigger) -> StreamingQuery:
-    """Keep trips per clock hour of start current."""
-    return start(records, output_path, checkpoint_location, merge_hourly_demand(cutoff), **trigger)
+    """Keep trips per clock hour of start current (:func:`read_hourly_demand`)."""
+    tables = {output_path: lambda versions: hourly_demand_changes(changes_from_versions(versions), cutoff)}
+    return start(records, tables, checkpoint_location, **trigger)

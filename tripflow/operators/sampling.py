@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import checkpoint_dir
+from tripflow.session import checkpoint_dir, store
 
 
 def number_rows(df: DataFrame, order_by: list[str], name: str = "position") -> DataFrame:
@@ -39,14 +39,15 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, uniform without replacement.
 
     Each row gets a seeded hash of its key, a pseudo-random number that does
-    not depend on partitioning; the sample is the ``n`` smallest. A first pass
-    counts rows and keeps only rows whose hash falls below a threshold chosen
-    so that, with overwhelming probability, at least ``n`` rows pass; the exact
-    top-``n`` then sorts only those. If fewer pass, the threshold is widened.
+    not depend on partitioning; the sample is the ``n`` smallest. The rows are
+    computed once and stored with their hashes. Their number, which Parquet
+    keeps, gives a threshold below which, with overwhelming probability, at
+    least ``n`` hashes fall; the exact top-``n`` then sorts only those. If fewer
+    do, the threshold is widened.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
     unit = (F.shiftright(h, 11).cast("double") + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53)
-    keyed = df.withColumn("_u", unit)
+    keyed = store(df.withColumn("_u", unit), "sample")
     total = keyed.count()
     if total <= n:
         return keyed.drop("_u")

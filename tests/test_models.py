@@ -59,6 +59,25 @@ def test_model_beats_the_mean_and_reloads(spark, tmp_path):
     assert all(first[r.id] == r.prediction for r in again)
 
 
+def test_search_finds_the_deeper_trees_and_refits_the_winner(spark):
+    df, _, _ = fitted(spark)
+    train = df.withColumn("fold", F.col("id") % 3).checkpoint()
+    candidates = [{"maxDepth": depth, "stepSize": step} for depth in (1, 4) for step in (0.01, 0.3)]
+    model, scores = models.search_boosted(train, ["a", "b", "c"], candidates=candidates, tree_limits=(2, 5))
+    assert [(s["tree_limit"], s["maxDepth"], s["stepSize"]) for s in scores[-1:]] == [(5, 4, 0.3)] and len(scores) == 5
+    assert [s["won"] for s in scores] == [False] * 4 + [True]
+    assert model.stages[-1].getNumTrees == scores[-1]["trees"] and model.stages[-1].getMaxDepth() == 4
+
+    def error(fold):
+        fit = models.fit_boosted(train.where(F.col("fold") != fold), ["a", "b", "c"], maxIter=scores[-1]["trees"], maxDepth=4, stepSize=0.3)
+        rows = models.predict(fit, train.where(F.col("fold") == fold)).select("label", "prediction").collect()
+        return np.mean([(r.label - r.prediction) ** 2 for r in rows])
+
+    assert scores[-1]["mse"] == pytest.approx(np.mean([error(fold) for fold in range(3)]))
+    one_fold, none = models.search_boosted(train.withColumn("fold", F.lit(0)), ["a", "b", "c"], candidates=candidates, tree_limits=(1,))
+    assert none == [] and one_fold.stages[-1].getNumTrees == 1
+
+
 def test_tree_shap_is_exact(spark):
     df, x, model = fitted(spark)
     ens = explain.tree_ensemble(model, spark)

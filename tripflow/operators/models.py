@@ -1,10 +1,9 @@
 """Boosted-tree regression with MLlib: feature matrices, fitting, tuning, scoring.
 
 The models are ``Pipeline([VectorAssembler, GBTRegressor])``: squared-error
-gradient-boosted trees trained by MLlib on the executors. Hyper-parameter
-search is ``CrossValidator`` over explicit, contiguous folds (``foldCol``),
-so folds follow row order as in an unshuffled k-fold split, and candidates
-are evaluated in parallel.
+gradient-boosted trees trained by MLlib on the executors. The parameter
+search compares candidates over explicit, contiguous folds, which follow row
+order as in an unshuffled k-fold split, in parallel and in stages.
 
 MLlib's trees reject missing values, so graph measures and lags that are
 absent get the sentinel -1 (real values are never negative) and missing
@@ -14,17 +13,18 @@ coordinates -999.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.metrics import error_metrics
 from tripflow.operators.graph import GRAPH_MEASURES
+from tripflow.session import run_concurrently
 
 STATION_KEYS = ["station_name", "year", "month", "weekday", "hour"]
 BASE_FEATURES = ["latitudes", "longitudes", "month", "weekday", "hour", "community", "betweenness", "pagerank"]
@@ -35,8 +35,9 @@ DEFAULT_TREE_PARAMS = {"maxIter": 20, "maxDepth": 5, "stepSize": 0.15, "maxBins"
 """Defaults sized for interactive runs; ``stepSize`` is half the learning rate of
 boosting libraries whose later trees fit the plain residual."""
 
-SMALL_GRID = {"maxDepth": [3, 5], "stepSize": [0.05, 0.1]}
-"""A small search grid: depth and step size, the parameters that matter most."""
+SEARCH_CANDIDATES = [{"maxDepth": depth, "stepSize": step, "subsamplingRate": rows, "featureSubsetStrategy": columns}
+                     for depth in (3, 5) for step in (0.15, 0.3) for rows, columns in ((1.0, "all"), (0.7, "0.7"))]
+"""Depth, step size and the shares of rows and columns that a tree sees."""
 
 
 def year_vocabulary(df: DataFrame, column: str = "year") -> list[int]:
@@ -103,26 +104,41 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str = "label",
     return boosted_pipeline(features, label, **params).fit(train)
 
 
-def tune_boosted(train: DataFrame, features: Sequence[str], label: str = "label",
-                 grid: dict | None = None, fold_col: str = "fold", parallelism: int = 4,
-                 **params) -> tuple[PipelineModel, list[tuple[dict, float]]]:
-    """Grid search by cross-validated mean squared error over the folds in ``fold_col``.
+def search_boosted(train: DataFrame, features: Sequence[str], label: str = "label", candidates: Sequence[dict] = SEARCH_CANDIDATES,
+                   tree_limits: Sequence[int] = (4, 12), fold_col: str = "fold", parallelism: int = 8,
+                   **params) -> tuple[PipelineModel, list[dict]]:
+    """Staged search for the parameters with the lowest squared error over the folds in ``fold_col``.
 
-    The best candidate is refitted on all of ``train``. Returns the model and
-    each candidate's parameters with its mean fold MSE.
+    All ``candidates`` are fitted with the first number of trees; the
+    better quarter goes on to the next. One fit gives the error after each of its
+    trees, so the number of trees is searched without further fits. The winner
+    is refitted on all of ``train``.
+
+    Returns the model and one row per candidate and stage: its parameters, the
+    ``tree_limit`` of the stage, the best number of ``trees``, their mean error
+    ``mse`` and whether it ``won``. Without two folds there is nothing to compare:
+    the first candidate is fitted and there are no rows.
     """
-    pipe = boosted_pipeline(features, label, **params)
-    gbt = pipe.getStages()[1]
-    builder = ParamGridBuilder()
-    for name, values in (grid or SMALL_GRID).items():
-        builder = builder.addGrid(gbt.getParam(name), values)
-    maps = builder.build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, foldCol=fold_col,
-                        evaluator=RegressionEvaluator(labelCol=label, metricName="mse"),
-                        parallelism=parallelism, seed=42)
-    fitted = cv.fit(train)
-    scores = [({p.name: v for p, v in m.items()}, float(s)) for m, s in zip(maps, fitted.avgMetrics)]
-    return fitted.bestModel, scores
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(train).select("features", label, fold_col)
+    folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
+    if len(folds) < 2:
+        return fit_boosted(train, features, label, **{**params, **candidates[0], "maxIter": tree_limits[-1]}), []
+
+    def errors(candidate: dict, trees: int, fold: int) -> list[float]:
+        gbt = GBTRegressor(featuresCol="features", labelCol=label, **{**DEFAULT_TREE_PARAMS, **params, **candidate, "maxIter": trees})
+        return gbt.fit(rows.where(F.col(fold_col) != fold)).evaluateEachIteration(rows.where(F.col(fold_col) == fold), "squared")
+
+    scores = []
+    for limit in tree_limits:
+        curves = run_concurrently([partial(errors, c, limit, fold) for c in candidates for fold in folds], parallelism)
+        means = np.reshape(curves, (len(candidates), len(folds), limit)).mean(axis=1)
+        stage = [{**c, "tree_limit": limit, "trees": int(m.argmin()) + 1, "mse": float(m.min()), "won": False}
+                 for c, m in zip(candidates, means)]
+        scores += stage
+        ranked = sorted(stage, key=lambda s: s["mse"])
+        candidates = [{name: s[name] for name in candidates[0]} for s in ranked[:-(-len(ranked) // 4)]]
+    ranked[0]["won"] = True
+    return fit_boosted(train, features, label, **{**params, **candidates[0], "maxIter": ranked[0]["trees"]}), scores
 
 
 def self_contained(model: PipelineModel, years: Sequence[int], features: Sequence[str]) -> PipelineModel:

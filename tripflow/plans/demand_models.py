@@ -35,8 +35,7 @@ MODEL_NAMES = ["TBATS", "XGBoost", "XGBoost with time-lagged features"]
 MODEL_KEYS = {"TBATS": "tbats", "XGBoost": "xgboost", "XGBoost with time-lagged features": "xgboost_lagged"}
 CALENDAR = ["year", "month", "weekday"]
 LAGS = [f"lag_{i}" for i in range(1, 9)]
-TREE_GRID = {"maxDepth": [3, 5]}
-TREE_PARAMS = {"maxIter": 10, "stepSize": 0.1}
+TREE_CANDIDATES = [{"maxDepth": depth, "stepSize": step} for depth in (3, 5) for step in (0.15, 0.3)]
 #: Years after the last bucket of the series for which requests get a forecast.
 HORIZON_YEARS = 5
 
@@ -55,7 +54,7 @@ def _split_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tree_predictions(data: DataFrame, features: list[str], name: str) -> tuple[DataFrame, PipelineModel]:
     train = data.where(F.col("split") == "train")
-    model, _ = models.tune_boosted(train, features, "label", TREE_GRID, "fold", parallelism=4, **TREE_PARAMS)
+    model, _ = models.search_boosted(train, features, candidates=TREE_CANDIDATES)
     pred = models.predict(model, data).select(*CALENDAR, "count", "split", F.lit(name).alias("model"),
                                               "prediction")
     return pred, model

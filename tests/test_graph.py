@@ -162,3 +162,15 @@ def test_feature_table_matches_separately_built_graph_features(spark, small_dir)
             for c in measures]
     worst = joined.agg(F.greatest(*diff).alias("d")).first()["d"]
     assert worst < 1e-9
+
+
+def test_dense_and_sparse_sums_over_chosen_edges_agree(monkeypatch):
+    rng = np.random.default_rng(3)
+    linked, x = rng.random((40, 40)) < 0.3, rng.integers(0, 9, (40, 5)).astype(float)
+    of, to = rng.random(40) < 0.7, rng.random(40) < 0.7
+    target, source = np.nonzero(linked)
+    want = (linked & to[:, None] & of) @ x
+    monkeypatch.setattr(graph, "PAIR_SLICE", 100)
+    for dense in (0, 10 ** 6):
+        monkeypatch.setattr(graph, "DENSE", dense)
+        assert (graph._summed_over_edges(x, source, target, of, to) == want).all()

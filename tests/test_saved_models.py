@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tripflow.operators import flows, forecast, models
+from tripflow.plans import station_models
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,10 @@ def test_rolling_forecast_of_a_short_series(spark):
     rows = [(2024, 1, 0, 5, "train"), (2024, 2, 0, 6, "test"), (2024, 2, 1, 7, "test")]
     found = forecast.rolling_forecast(spark.createDataFrame(rows, "year int, month int, weekday int, count long, split string")).collect()
     assert sorted(map(tuple, found)) == [(2024, 2, 0, 6, 1, 5, None), (2024, 2, 1, 7, 1, None, None)]
+
+
+def test_lags_are_computed_only_for_models_that_use_them(spark, small_dir, monkeypatch):
+    wide = spark.createDataFrame([("A", 1, 2)], "station_name string, pagerank int, pagerank_lag_1 int")
+    monkeypatch.setattr(station_models, "station_feature_table", lambda *_: wide)
+    assert station_models._table(spark, small_dir).columns == ["station_name", "pagerank"]
+    assert station_models._table(spark, small_dir, with_lags=True).columns == wide.columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripflow.operators import forecast, series
 
@@ -146,3 +147,9 @@ def test_fill_calendar_gaps_zero_fills_each_key_to_the_last_bucket(spark):
     assert [(r.year, r.month, r.weekday, r["count"]) for r in
             series.fill_calendar_gaps(edge, ["key"]).orderBy("year", "month", "weekday").collect()] == \
         [(2022, 12, 6, 1), (2023, 1, 0, 0), (2023, 1, 1, 2)]
+
+
+def test_folds_among_the_first_rows_only(spark):
+    df = series.ordered_split(series_df(spark, range(10)), test_size=0.3)
+    folds = series.contiguous_folds(df, 3, among=F.col("split") == "train").orderBy("position").collect()
+    assert [r.fold for r in folds] == [0, 0, 0, 1, 1, 2, 2, None, None, None]

@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tripflow.llm import tokenizing
 from tripflow.llm.packing import WINDOW, non_negative_least_squares, pack_documents
 from tripflow.llm.token_files import read_file, read_token_files, write_token_files
-from tripflow.llm.tokenizing import id_encoder
+from tripflow.llm.tokenizing import IdEncoder, id_encoder
 
 WORDS = ["the", "river", "walks", "Stone,", "it's", "x.", "##", "##,", "42", "<|endoftext|>", "\n", "", "\t", "\N{NO-BREAK SPACE}", "e\N{COMBINING ACUTE ACCENT}!"]
 
@@ -36,6 +37,19 @@ def test_ids_equal_the_library(name):
         assert np.frombuffer(ids, encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_known_words_are_not_asked_for_again(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 5)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = IdEncoder(file.read())
+    asked, ask = [], encoder._ask
+    monkeypatch.setattr(encoder, "_ask", lambda pieces: asked.extend(pieces) or ask(pieces))
+    for text in ("Stone the river walks.\nStone, walks", "Stone the river", "walks the river walks."):
+        ids = np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist()
+        assert ids == encoder.library.encode(text, add_special_tokens=False).ids
+    # A word at the start of a line, or met again after the memory was full, is known.
+    assert sorted(asked) == sorted([" Stone", " river", " the", " walks", ",", ".", ".\n", "Stone", "walks"])
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i * 3, t, i) for i, t in enumerate(texts(2, 150, 400))] + [(7000, "river walks " * 9000, 0), (7001, None, 0), (7002, "", 0)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.test_ingest import raw
 from tripflow.plans import ingest, requests, stations
 from tripflow.sources.rides import read_trip_csvs
@@ -54,3 +56,19 @@ def test_csv_files_with_columns_in_another_order(spark, tmp_path):
     rows = {r.ride_id: (r.start_station_name, r.end_station_name, r.start_lat)
             for r in read_trip_csvs(spark, str(tmp_path)).collect()}
     assert rows == {"R1": ("Pier", None, 40.5), "R2": ("Elm, North", "Mill", 41.5), "R3": ("Pier", None, None)}
+
+
+def test_trip_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    # Made-up rides; only the second file has a field that goes on in the next line.
+    (tmp_path / "a b.csv").write_text("ride_id,start_station_name\n" + "".join(f'{i},"A ""{i}"", x"\n' for i in range(5000)))
+    (tmp_path / "c.csv").write_text('start_station_name,ride_id\n"B\nC, ""D""",x\n' + "E,y\n" * 5000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_trip_csvs(spark, str(tmp_path))
+        plain, broken = F.col("start_station_name").startswith("A"), ~F.col("start_station_name").startswith("A")
+        tasks = [read.where(rows).select(F.spark_partition_id()).distinct().count() for rows in (plain, broken)]
+        got = {r.ride_id: r.start_station_name for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks[0] > 1 and tasks[1] == 1
+    assert got == {str(i): f'A "{i}", x' for i in range(5000)} | {"x": 'B\nC, "D"', "y": "E"}

@@ -52,6 +52,14 @@ def test_hourly_demand_stream_equals_batch(spark):
     assert {r.hour_start: r.trips for r in got.collect()} == want
 
 
+def test_state_is_on_disk(spark, tmp_path):
+    raw(spark).coalesce(1).write.parquet(f"{tmp_path}/feed/a")
+    query = jobs.start_trips_ingest(jobs.ride_stream(spark, f"{tmp_path}/feed/*/*.parquet"), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(jobs.STATE_STORE, None) is None
+
+
 def test_replayed_batches_add_nothing_and_failed_ones_are_written_again(spark, tmp_path):
     sink = appending_sink({str(tmp_path): lambda batch: batch})
     half_written = tmp_path / f"b{1:012d}-failed"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_ingest import raw
@@ -60,6 +61,16 @@ def test_state_is_on_disk(spark, tmp_path):
     assert spark.conf.get(jobs.STATE_STORE, None) is None
 
 
+@pytest.mark.parametrize("name, columns", [("station_flow", ["started_at", "ended_at", "start_station_name", "end_station_name"])])
+def test_state_holds_only_the_columns_in_use(spark, tmp_path, monkeypatch, name, columns):
+    raw(spark).coalesce(1).write.parquet(f"{tmp_path}/feed/a")
+    seen, changes = [], getattr(jobs, f"{name}_changes")
+    monkeypatch.setattr(jobs, f"{name}_changes", lambda df, cutoff: seen.append(df.columns) or changes(df, cutoff))
+    start = getattr(jobs, f"start_{name}")
+    start(jobs.ride_stream(spark, f"{tmp_path}/feed/*/*.parquet"), f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    assert seen == [["ride_id", "had_old", *[f"old_{c}" for c in columns], *[f"new_{c}" for c in columns]]]
+
+
 def test_replayed_batches_add_nothing_and_failed_ones_are_written_again(spark, tmp_path):
     sink = appending_sink({str(tmp_path): lambda batch: batch})
     half_written = tmp_path / f"b{1:012d}-failed"

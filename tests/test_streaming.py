@@ -61,7 +61,8 @@ def test_state_is_on_disk(spark, tmp_path):
     assert spark.conf.get(jobs.STATE_STORE, None) is None
 
 
-@pytest.mark.parametrize("name, columns", [("station_flow", ["started_at", "ended_at", "start_station_name", "end_station_name"])])
+@pytest.mark.parametrize("name, columns", [("station_flow", ["started_at", "ended_at", "start_station_name", "end_station_name"]),
+                                           ("hourly_demand", ["started_at"])])
 def test_state_holds_only_the_columns_in_use(spark, tmp_path, monkeypatch, name, columns):
     raw(spark).coalesce(1).write.parquet(f"{tmp_path}/feed/a")
     seen, changes = [], getattr(jobs, f"{name}_changes")

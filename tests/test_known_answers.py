@@ -42,3 +42,16 @@ def test_complete_coordinates_win(spark):
                                         "end_station_name string, end_lat double, end_lng double, started_at timestamp")
     got = {r.station_name: (r.latitude, r.longitude, r.location) for r in station_locations(trips).collect()}
     assert got == {"A": (2.5, 3.5, "(2.5, 3.5)"), "B": (4.5, None, None)}
+
+
+def test_station_locations_sort_only_the_earliest_ends(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("a", at, "A", 1.0, 2.0, "B", 3.0, 4.0), ("b", None, "A", 5.0, 6.0, "B", None, 8.0),
+            ("c", at, "A", 0.5, 9.0, "B", 3.0, 3.5), ("d", at, "C", None, 7.0, "C", 1.0, 1.0), ("e", at, "D", 2.0, 2.0, "D", 1.0, 1.0)]
+    trips = spark.createDataFrame(rows, "ride_id string, started_at timestamp_ntz, start_station_name string, start_lat double, "
+                                        "start_lng double, end_station_name string, end_lat double, end_lng double")
+    found = station_locations(trips)
+    assert {r.station_name: (r.latitude, r.longitude) for r in found.collect()} == {
+        "A": (5.0, 6.0), "B": (3.0, 3.5), "C": (None, 7.0), "D": (2.0, 2.0)}
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]
